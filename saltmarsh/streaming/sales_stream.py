@@ -1,28 +1,28 @@
 """Revenue per country, kept current as daily sales files land.
 
 Files land in a folder as Parquet holding raw sales rows (the CSV fields as text plus
-``source_file`` and ``line_no``), one landed file or partition folder per sales file,
-each arriving whole. A Structured Streaming query reads them with the declared schema and,
-for every micro-batch:
+``source_file`` and ``line_no``), each sales file arriving whole. A Structured Streaming
+query reads them with the declared schema and, for every micro-batch ``N``:
 
 1. removes copies of a line within the batch (a line belongs to one sales file, and a
    sales file arrives whole in one batch),
-2. writes the batch's per-(file, country) partial totals into ``partials``, partitioned by
-   ``source_file`` with dynamic partition overwrite,
-3. writes the batch's invalid lines, with the reason, into ``quarantine`` the same way,
-4. rebuilds ``totals`` (one row per country) from ``partials``.
+2. writes the batch's per-(file, country) partial totals to ``partials/batch_id=N``,
+3. writes the batch's invalid lines, with the reason, to ``quarantine/batch_id=N``,
+4. rebuilds ``totals`` (one row per country) from ``partials``, taking each sales file
+   from the latest batch that carried it.
 
 Exactly once. The stream's checkpoint records which files each batch read, so a restart
-resumes where it stopped. A batch that is re-run after a failure, or a sales file that
-lands twice, rewrites the same ``source_file`` partitions instead of adding to them, so no
-line is counted twice and none is skipped. There is no unbounded streaming state: the
-partial table has one row per file and country.
+resumes where it stopped. A batch re-run after a failure overwrites its own ``batch_id``
+partition (dynamic partition overwrite), and a sales file that lands again supersedes its
+earlier partials instead of adding to them, so no line is counted twice and none is
+skipped. There is no unbounded streaming state: ``partials`` holds one row per file and
+country.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,25 +32,28 @@ from saltmarsh.sources.sales_files import RAW_SALES_SCHEMA
 
 def _paths(work_dir: str) -> dict[str, str]:
     w = work_dir.rstrip("/")
-    return {
-        "checkpoint": f"{w}/checkpoint",
-        "partials": f"{w}/partials",
-        "quarantine": f"{w}/quarantine",
-        "totals": f"{w}/totals",
-    }
+    return {name: f"{w}/{name}" for name in ("checkpoint", "partials", "quarantine", "totals")}
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (
-        df.write.mode("overwrite")
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
+        .partitionBy("batch_id")
         .parquet(path)
     )
 
 
-def _process_batch(spark: SparkSession, paths: dict[str, str]):
+def latest_per_file(df: DataFrame) -> DataFrame:
+    """Rows of each ``source_file`` from the latest batch that carried that file."""
+    latest = F.max("batch_id").over(Window.partitionBy("source_file"))
+    return df.withColumn("__latest", latest).where(F.col("batch_id") == F.col("__latest")).drop("__latest")
+
+
+def _process_batch(paths: dict[str, str]):
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         lines = sales.classify(sales.distinct_lines(batch)).persist()
         try:
             valid = lines.where(F.col("valid"))
@@ -58,18 +61,18 @@ def _process_batch(spark: SparkSession, paths: dict[str, str]):
                 F.count(F.lit(1)).alias("input_rows"),
                 F.sum("amount_value").cast("decimal(38,2)").alias("revenue"),
             )
-            _write_partitions(partials, paths["partials"])
+            _write_batch(partials, paths["partials"], batch_id)
             bad = lines.where(~F.col("valid")).select(
-                "line_no", "order_id", "amount", "country", "reason", "source_file"
+                "source_file", "line_no", "order_id", "amount", "country", "reason"
             )
-            _write_partitions(bad, paths["quarantine"])
+            _write_batch(bad, paths["quarantine"], batch_id)
         finally:
             lines.unpersist()
         try:
             partial_table = spark.read.parquet(paths["partials"])
         except AnalysisException:  # nothing valid has landed yet
             return
-        totals = partial_table.groupBy("country").agg(
+        totals = latest_per_file(partial_table).groupBy("country").agg(
             F.sum("revenue").cast("decimal(38,2)").alias("total_revenue")
         )
         totals.write.mode("overwrite").parquet(paths["totals"])
@@ -94,9 +97,8 @@ def start_sales_revenue_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = reader.parquet(landing_dir)
-    writer = (
-        source.writeStream.foreachBatch(_process_batch(spark, paths))
-        .option("checkpointLocation", paths["checkpoint"])
+    writer = source.writeStream.foreachBatch(_process_batch(paths)).option(
+        "checkpointLocation", paths["checkpoint"]
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -108,5 +110,5 @@ def read_totals(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Invalid lines set aside so far, with the reason."""
-    return spark.read.parquet(_paths(work_dir)["quarantine"])
+    """Invalid lines set aside so far, with the reason (each file from its latest batch)."""
+    return latest_per_file(spark.read.parquet(_paths(work_dir)["quarantine"])).drop("batch_id")
