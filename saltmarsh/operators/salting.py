@@ -84,7 +84,7 @@ def two_stage_sum(
     return final_sum(partial_sum(salted, keys, ["__salt"], measure), keys, name=name)
 
 
-def salted_group_totals(
+def hot_key_partials(
     df: DataFrame,
     key: str,
     hot_keys: DataFrame,
@@ -93,21 +93,35 @@ def salted_group_totals(
     seed: int = 0,
     id_cols: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Per ``key``: sums of ``measures``, with only the keys in ``hot_keys`` salted.
+    """Stage one with only hot keys salted: sums of ``measures`` per (``key``, ``salt``).
 
     ``hot_keys`` holds one column ``key`` with a proven small number of rows (for example
     the result of a heavy-hitter sketch); it is broadcast to flag hot rows. Hot rows get a
     salt in ``0..n-1``, all others salt 0, so cold keys still produce one partial row per
-    task while a hot key is reduced by up to ``n`` tasks before its final sum.
-
-    ``measures`` maps output names to per-row expressions; each is summed in both stages.
+    task while a hot key is reduced by up to ``n`` tasks.
     """
     cols = list(id_cols) if id_cols else list(df.columns)
     flags = F.broadcast(hot_keys.select(key).distinct().withColumn("__hot", F.lit(True)))
     flagged = df.join(flags, on=key, how="left")
     salt = F.when(F.col("__hot"), uniform_int(n, seed, *cols)).otherwise(F.lit(0))
-    per_row = flagged.select(key, salt.alias("__salt"), *[expr.alias(out) for out, expr in measures.items()])
-    stage1 = per_row.groupBy(key, "__salt").agg(*[F.sum(out).alias(out) for out in measures])
+    per_row = flagged.select(key, salt.alias("salt"), *[expr.alias(out) for out, expr in measures.items()])
+    return per_row.groupBy(key, "salt").agg(*[F.sum(out).alias(out) for out in measures])
+
+
+def salted_group_totals(
+    df: DataFrame,
+    key: str,
+    hot_keys: DataFrame,
+    n: int,
+    measures: dict[str, Column],
+    seed: int = 0,
+    id_cols: Sequence[str] | None = None,
+) -> DataFrame:
+    """Per ``key``: sums of ``measures``, with only the keys in ``hot_keys`` salted (two stages).
+
+    ``measures`` maps output names to per-row expressions; each is summed in both stages.
+    """
+    stage1 = hot_key_partials(df, key, hot_keys, n, measures, seed, id_cols)
     return stage1.groupBy(key).agg(*[F.sum(out).alias(out) for out in measures])
 
 

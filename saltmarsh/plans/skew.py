@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saltmarsh.functions.money import line_revenue
 from saltmarsh.operators import diagnostics, enrich, revenue, salting, skew
 from saltmarsh.plans.order_book import ENRICHED_LINES_SQL, REVENUE_BY_REGION_YEAR_SQL, job_output, lines_of_year
 from saltmarsh.sources import sinks
@@ -395,6 +396,19 @@ FROM order_lines GROUP BY l_partkey
 """
 
 
+PART_LINE_ID = ("l_orderkey", "l_linenumber", "l_suppkey", "l_extendedprice", "l_discount", "l_comment")
+
+
+def part_partials(
+    spark: SparkSession, root: str, n: int = 8, threshold: float = 0.01, seed: int = 0
+) -> DataFrame:
+    """Stage one of ``salted_revenue_by_part``: lines and revenue per (product, salt)."""
+    lines = read_table(spark, root, ORDER_BOOK.lines)
+    hot = diagnostics.heavy_hitters(lines, "l_partkey", threshold).select("l_partkey")
+    measures = {"line_count": F.lit(1).cast("bigint"), "total_revenue": line_revenue()}
+    return salting.hot_key_partials(lines, "l_partkey", hot, n, measures, seed, PART_LINE_ID)
+
+
 def salted_revenue_by_part(
     spark: SparkSession, root: str, n: int = 8, threshold: float = 0.01, seed: int = 0
 ) -> DataFrame:
@@ -404,17 +418,10 @@ def salted_revenue_by_part(
     flag table is broadcast); only their rows are salted, so other products still reduce
     to one partial row per task.
     """
-    from saltmarsh.functions.money import line_revenue
-
-    lines = read_table(spark, root, ORDER_BOOK.lines)
-    hot = diagnostics.heavy_hitters(lines, "l_partkey", threshold).select("l_partkey")
-    ids = ["l_orderkey", "l_linenumber", "l_suppkey", "l_extendedprice", "l_discount", "l_comment"]
-    return salting.salted_group_totals(
-        lines,
-        "l_partkey",
-        hot,
-        n,
-        {"line_count": F.lit(1).cast("bigint"), "total_revenue": line_revenue()},
-        seed,
-        ids,
-    ).select("l_partkey", "line_count", F.col("total_revenue").cast("decimal(38,4)").alias("total_revenue"))
+    partials = part_partials(spark, root, n, threshold, seed)
+    totals = partials.groupBy("l_partkey").agg(
+        F.sum("line_count").alias("line_count"), F.sum("total_revenue").alias("total_revenue")
+    )
+    return totals.select(
+        "l_partkey", "line_count", F.col("total_revenue").cast("decimal(38,4)").alias("total_revenue")
+    )
