@@ -39,7 +39,7 @@ def read_event_log_dir(spark: SparkSession, path: str) -> DataFrame:
     within its file, found by reading each file whole so no line is split from its number.
     Event-log files are bounded by Spark's rolling-log size, so one file fits one task.
     """
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
     with_name = files.select(F.col("_metadata.file_path").alias("file_path"), F.col("value"))
     app = F.regexp_extract("file_path", r"(?:eventlog_v2_)?(app-[^/._]+(?:-[0-9]+)?|local-[0-9]+)", 1)
     lines = with_name.select(
