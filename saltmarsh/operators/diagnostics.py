@@ -67,19 +67,6 @@ def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     )
 
 
-def join_loss(steps: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """Rows after each step and rows lost against the previous step, in one job."""
-    parts = [
-        row_count(df).select(F.lit(i).alias("step"), F.lit(name).alias("step_name"), F.col("row_count").alias("rows_out"))
-        for i, (name, df) in enumerate(steps, start=1)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    prev = F.lag("rows_out").over(Window.orderBy("step"))
-    return out.withColumn("rows_lost", F.coalesce(prev - F.col("rows_out"), F.lit(0)).cast("bigint")).orderBy("step")
-
-
 def weighted_join_loss(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows after each step of the enrichment, without building the joined lines.
 
@@ -89,16 +76,15 @@ def weighted_join_loss(tables: Mapping[str, DataFrame]) -> DataFrame:
     hold: every matching combination counts. The lines are shuffled once, reduced to one
     row per order key.
     """
-    from saltmarsh.runtime import bounded_broadcast
+    from saltmarsh.runtime import bounded_broadcasts
 
     lines, orders = tables["lines"], tables["orders"]
     customers, nations, regions = tables["customers"], tables["nations"], tables["regions"]
     per_order = lines.groupBy("l_orderkey").agg(F.count(F.lit(1)).alias("w"))
     s2 = per_order.join(orders, per_order["l_orderkey"] == orders["o_orderkey"]).select("o_custkey", "w")
     s3 = s2.join(customers, s2["o_custkey"] == customers["c_custkey"]).select("c_nationkey", "w")
-    nat = bounded_broadcast(nations)
+    nat, reg = bounded_broadcasts([nations, regions])
     s4 = s3.join(nat, s3["c_nationkey"] == nat["n_nationkey"]).select("n_regionkey", "w")
-    reg = bounded_broadcast(regions)
     s5 = s4.join(reg, s4["n_regionkey"] == reg["r_regionkey"]).select("w")
 
     def total(df: DataFrame, step: int, name: str, weighted: bool = True) -> DataFrame:

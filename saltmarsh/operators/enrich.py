@@ -20,7 +20,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saltmarsh.runtime import bounded_broadcast
+from saltmarsh.runtime import bounded_broadcasts
 
 # TPC-H key pairs of the enrichment, in join order from the lines outwards.
 LINE_ORDER = ("l_orderkey", "o_orderkey")
@@ -55,8 +55,7 @@ def order_dimension(
 ) -> DataFrame:
     """One row per order (and matching buyer, nation, region): the order-level side of the fact."""
     if broadcast_dims:
-        nations = bounded_broadcast(nations)
-        regions = bounded_broadcast(regions)
+        nations, regions = bounded_broadcasts([nations, regions])
     return (
         inner_join(orders, customers, *ORDER_CUSTOMER)
         .transform(lambda d: inner_join(d, nations, *CUSTOMER_NATION))
@@ -91,17 +90,3 @@ def enrich_lineitems(
     fact = inner_join(lines, dim, *LINE_ORDER).select(*columns)
     return with_order_year(fact)
 
-
-def join_steps(tables: Mapping[str, DataFrame]) -> list[tuple[str, DataFrame]]:
-    """The enrichment as the reference order of steps, each the running inner join.
-
-    Used to report how many lines each step loses; steps follow the lines outwards.
-    """
-    lines, orders = tables["lines"], tables["orders"]
-    customers, nations, regions = tables["customers"], tables["nations"], tables["regions"]
-    s1 = lines
-    s2 = inner_join(s1, orders, *LINE_ORDER)
-    s3 = inner_join(s2, customers, *ORDER_CUSTOMER)
-    s4 = inner_join(s3, bounded_broadcast(nations), *CUSTOMER_NATION)
-    s5 = inner_join(s4, bounded_broadcast(regions), *NATION_REGION)
-    return [("lineitems", s1), ("orders", s2), ("buyers", s3), ("nations", s4), ("regions", s5)]

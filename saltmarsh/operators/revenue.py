@@ -15,8 +15,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from saltmarsh.functions.draws import uniform_int
 from saltmarsh.functions.money import line_revenue
 from saltmarsh.operators.enrich import LINE_ORDER, inner_join, order_dimension, with_order_year
+from saltmarsh.operators.salting import final_sum, partial_sum
 
 GROUP_KEYS = ("r_name", "order_year")
 
@@ -31,16 +33,6 @@ def with_line_revenue(
     return df.withColumn(name, line_revenue(price, discount))
 
 
-def sum_by(df: DataFrame, keys: Sequence[str], measure: str = "revenue", name: str = "total_revenue") -> DataFrame:
-    """Sum ``measure`` per key; NULL measures are skipped, an all-NULL group sums to NULL."""
-    return df.groupBy(*keys).agg(F.sum(measure).alias(name))
-
-
-def revenue_by_region_year_from_fact(df: DataFrame, keys: Sequence[str] = GROUP_KEYS) -> DataFrame:
-    """Sum the ``revenue`` column of enriched lines per (r_name, order_year)."""
-    return sum_by(df, keys)
-
-
 def region_year_totals(
     tables: Mapping[str, DataFrame],
     with_count: bool = False,
@@ -70,6 +62,26 @@ def region_year_totals(
     return joined.groupBy(*GROUP_KEYS).agg(*outs)
 
 
+def salted_region_year_totals(
+    tables: Mapping[str, DataFrame], n: int, seed: int = 0, broadcast_dims: bool = True
+) -> DataFrame:
+    """Revenue per (r_name, order_year) in two salted stages, from per-order subtotals.
+
+    Each order's lines are summed first (as in ``region_year_totals``); every order gets a
+    salt in ``0..n-1`` drawn from its key, which all its lines share. Stage one sums per
+    (r_name, order_year, salt), stage two per (r_name, order_year). Exact decimal sums make
+    the result equal to the one-stage totals for any salt assignment.
+    """
+    lines = tables["lines"]
+    per_order = lines.groupBy(LINE_ORDER[0]).agg(F.sum(line_revenue()).alias("revenue"))
+    dim = order_dimension(
+        tables["orders"], tables["customers"], tables["nations"], tables["regions"], broadcast_dims
+    ).select("o_orderkey", "o_orderdate", "r_name")
+    joined = with_order_year(inner_join(per_order, dim, *LINE_ORDER))
+    salted = joined.withColumn("salt", uniform_int(n, seed, "o_orderkey"))
+    return final_sum(partial_sum(salted, GROUP_KEYS, ["salt"]), GROUP_KEYS)
+
+
 def key_distribution(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Enriched line-level rows per (r_name, order_year): ``cnt``, to expose key skew."""
     return region_year_totals(tables, with_count=True, with_revenue=False)
@@ -102,10 +114,3 @@ def top_groups(
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", *keys, measure).orderBy("rank")
 
-
-def revenue_by_country(df: DataFrame, country: str = "country", amount: str = "amount") -> DataFrame:
-    """Per country: ``input_rows`` and the exact ``total_revenue`` of ``amount``."""
-    return df.groupBy(country).agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.sum(amount).cast("decimal(38,2)").alias("total_revenue"),
-    )

@@ -261,7 +261,17 @@ def salted_key_partial_sum(spark: SparkSession, root: str, n: int = 20, seed: in
 
 
 def salted_final_sum(spark: SparkSession, root: str, n: int = 6, seed: int = 0) -> DataFrame:
-    """Two-stage salted revenue per region and year over the whole enriched fact."""
+    """Two-stage salted revenue per region and year over the whole enriched fact.
+
+    Lines are summed per order before the join; the salt is drawn per order (all lines of
+    an order share it), then partial sums per (region, year, salt) are summed per
+    (region, year). Equal to ``revenue_by_region_year`` for any salts.
+    """
+    return revenue.salted_region_year_totals(load_order_book(spark, root), n, seed)
+
+
+def salted_line_sum(spark: SparkSession, root: str, n: int = 6, seed: int = 0) -> DataFrame:
+    """The same two-stage total with a salt drawn for every enriched line (line-level join)."""
     fact = revenue.with_line_revenue(enrich.enrich_lineitems(load_order_book(spark, root)))
     ids = ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_extendedprice", "l_discount", "o_custkey"]
     return salting.two_stage_sum(fact, ["r_name", "order_year"], n, seed, ids)

@@ -53,6 +53,30 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def rows_within(frames: list[DataFrame], max_rows: int) -> list[bool]:
+    """For each frame, whether it has at most ``max_rows`` rows; one small job for all.
+
+    Each frame contributes at most ``max_rows + 1`` rows to the count, so the check reads
+    no more than that from any input.
+    """
+    if not frames:
+        return []
+    parts = [
+        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        for i, df in enumerate(frames)
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    counts = {row["i"]: row["n"] for row in union.collect()}
+    return [counts[i] <= max_rows for i in range(len(frames))]
+
+
+def bounded_broadcasts(frames: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
+    """``bounded_broadcast`` for several frames, checked together in one job."""
+    return [F.broadcast(df) if ok else df for df, ok in zip(frames, rows_within(frames, max_rows))]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if its row count is proven to be within ``max_rows``.
 

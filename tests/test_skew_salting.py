@@ -212,6 +212,7 @@ def test_salted_revenue_by_part_spreads_the_hot_key(spark, sf01, odd):
         (jobs.skewed_revenue_job, jobs.SKEWED_REVENUE_JOB_SQL),
         (jobs.salted_revenue_job, jobs.SALTED_REVENUE_JOB_SQL),
         (jobs.salted_final_sum, jobs.SALTED_FINAL_SUM_SQL),
+        (jobs.salted_line_sum, jobs.SALTED_FINAL_SUM_SQL),
     ],
 )
 def test_skew_jobs_match_sql_on_odd_rows(spark, odd, job, sql):
