@@ -145,6 +145,18 @@ def test_log_jobs_match_sql(spark, data_dir, name):
         assert_matches_sql(job(spark, root), root, sql)
 
 
+def test_rolled_logs_are_numbered_across_files(spark, tmp_path):
+    folder = tmp_path / "eventlog_v2_app-20260301090743-0001"
+    folder.mkdir()
+    # Made-up rolled log: two files of one application, the second continuing the first.
+    (folder / "events_1_app-20260301090743-0001").write_text('{"Event":"A"}\n{"Event":"B"}\n')
+    (folder / "events_2_app-20260301090743-0001").write_text('{"Event":"C"}\n')
+    (folder / "appstatus_app-20260301090743-0001").write_text("")
+    got = sorted(tuple(r) for r in read_event_log_dir(spark, str(tmp_path)).collect())
+    app = "app-20260301090743-0001"
+    assert got == [(app, 1, '{"Event":"A"}'), (app, 2, '{"Event":"B"}'), (app, 3, '{"Event":"C"}')]
+
+
 def test_reads_a_real_event_log(spark, tmp_path):
     logs = tmp_path / "events"
     logs.mkdir()
@@ -153,7 +165,7 @@ def test_reads_a_real_event_log(spark, tmp_path):
         from pyspark.sql import SparkSession
         s = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
              .config("spark.eventLog.enabled", "true").config("spark.eventLog.dir", "{logs}")
-             .config("spark.eventLog.compress", "false").getOrCreate())
+             .config("spark.eventLog.compress", "true").getOrCreate())
         s.range(1000).repartition(3).selectExpr("id % 3 AS k").groupBy("k").count().collect()
         s.range(100).selectExpr("id % 7 AS k").groupBy("k").count().collect()
         s.stop()
