@@ -7,7 +7,8 @@ Join order. The lines are the largest table, so they are joined last: orders are
 joined to buyers, nations and regions (one row per order), and that order-level dimension is
 then joined to the lines on the order key. The lines are shuffled once, on a key with no hot
 value, instead of once per join; the hot buyer only skews the smaller orders-to-buyers
-join, where adaptive execution can split it. Nations and regions are broadcast after a row
+join, where adaptive execution can split it (or, with ``hot_customers``, a salted join
+spreads it explicitly). Nations and regions are broadcast after a row
 count check. Inner joins are associative over bags, so the rows are the same as joining
 left to right from the lines.
 """
@@ -20,6 +21,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saltmarsh.operators.salting import salted_join
 from saltmarsh.runtime import bounded_broadcasts
 
 # TPC-H key pairs of the enrichment, in join order from the lines outwards.
@@ -52,14 +54,25 @@ def order_dimension(
     nations: DataFrame,
     regions: DataFrame,
     broadcast_dims: bool = True,
+    hot_customers: DataFrame | None = None,
+    salts: int = 8,
 ) -> DataFrame:
-    """One row per order (and matching buyer, nation, region): the order-level side of the fact."""
+    """One row per order (and matching buyer, nation, region): the order-level side of the fact.
+
+    With ``hot_customers`` (column ``key``: buyer keys that place a large share of orders),
+    the orders-to-buyers join is salted so each hot buyer's orders spread over ``salts``
+    tasks, without relying on adaptive skew-join splitting.
+    """
     if broadcast_dims:
         nations, regions = bounded_broadcasts([nations, regions])
-    return (
-        inner_join(orders, customers, *ORDER_CUSTOMER)
-        .transform(lambda d: inner_join(d, nations, *CUSTOMER_NATION))
-        .transform(lambda d: inner_join(d, regions, *NATION_REGION))
+    if hot_customers is None:
+        with_buyers = inner_join(orders, customers, *ORDER_CUSTOMER)
+    else:
+        with_buyers = salted_join(
+            orders, customers, *ORDER_CUSTOMER, hot_customers, salts, left_ids=["o_orderkey"]
+        )
+    return with_buyers.transform(lambda d: inner_join(d, nations, *CUSTOMER_NATION)).transform(
+        lambda d: inner_join(d, regions, *NATION_REGION)
     )
 
 
@@ -67,6 +80,7 @@ def enrich_lineitems(
     tables: Mapping[str, DataFrame],
     broadcast_dims: bool = True,
     order_filter: Column | None = None,
+    hot_customers: DataFrame | None = None,
 ) -> DataFrame:
     """Join lines to orders, buyers, nations and regions and add ``order_year``.
 
@@ -77,7 +91,7 @@ def enrich_lineitems(
     """
     lines, orders = tables["lines"], tables["orders"]
     customers, nations, regions = tables["customers"], tables["nations"], tables["regions"]
-    dim = order_dimension(orders, customers, nations, regions, broadcast_dims)
+    dim = order_dimension(orders, customers, nations, regions, broadcast_dims, hot_customers)
     if order_filter is not None:
         dim = dim.where(order_filter)
     columns = [

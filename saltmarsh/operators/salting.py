@@ -149,3 +149,41 @@ def placement_by_salt_count(
     salted = F.concat_ws("_", F.col(key), F.col("__salt").cast("string"))
     placed = expanded.select("num_salts", F.pmod(F.hash(salted), F.lit(partitions)).cast("int").alias("partition_id"))
     return placed.groupBy("num_salts", "partition_id").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    hot_keys: DataFrame,
+    n: int,
+    seed: int = 0,
+    left_ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """Inner equi-join that spreads hot keys over ``n`` tasks.
+
+    ``hot_keys`` (one column ``key``, a proven small number of rows such as a heavy-hitter
+    result) is broadcast to flag hot rows on both sides. A hot left row gets a salt in
+    ``0..n-1`` drawn from ``left_ids``; each hot right row is repeated once per salt; all
+    other rows get salt 0. Joining on (key, salt) pairs every left row with every matching
+    right row exactly once, so the result is the same bag as the plain join, while a hot
+    key's left rows are split over ``n`` join partitions instead of one.
+    """
+    flags = F.broadcast(hot_keys.select(F.col("key")).distinct().withColumn("__hot", F.lit(True)))
+    ids = list(left_ids) if left_ids else list(left.columns)
+    lflag = flags.withColumnRenamed("key", "__lkey").withColumnRenamed("__hot", "__lhot")
+    rflag = flags.withColumnRenamed("key", "__rkey").withColumnRenamed("__hot", "__rhot")
+    lsalted = (
+        left.join(lflag, left[left_key] == lflag["__lkey"], "left")
+        .withColumn("__lsalt", F.when(F.col("__lhot"), uniform_int(n, seed, *ids)).otherwise(F.lit(0)))
+        .drop("__lkey", "__lhot")
+    )
+    copies = F.when(F.col("__rhot"), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
+    rsalted = (
+        right.join(rflag, right[right_key] == rflag["__rkey"], "left")
+        .withColumn("__rsalt", F.explode(copies))
+        .drop("__rkey", "__rhot")
+    )
+    cond = (lsalted[left_key] == rsalted[right_key]) & (lsalted["__lsalt"] == rsalted["__rsalt"])
+    return lsalted.join(rsalted, cond, "inner").drop("__lsalt", "__rsalt")

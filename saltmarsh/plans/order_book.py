@@ -79,6 +79,20 @@ def enrich_lineitems_broadcast(spark: SparkSession, root: str) -> DataFrame:
     return enrich.enrich_lineitems(load_order_book(spark, root), broadcast_dims=True)
 
 
+def salted_enrich_lineitems(
+    spark: SparkSession, root: str, threshold: float = 0.01, salts: int = 8
+) -> DataFrame:
+    """The enriched fact with the orders-to-buyers join salted for hot buyers.
+
+    Buyers placing at least ``threshold`` of all orders are found in one pass with the
+    heavy-hitter sketch (so at most 1/threshold keys, broadcast to flag rows); their
+    orders are spread over ``salts`` join tasks. Same rows as ``enrich_lineitems``.
+    """
+    tables = load_order_book(spark, root)
+    hot = diagnostics.heavy_hitters(tables["orders"], "o_custkey", threshold).select(F.col("o_custkey").alias("key"))
+    return enrich.enrich_lineitems(tables, broadcast_dims=True, hot_customers=hot)
+
+
 ORDERS_WITH_YEAR_SQL = """
 SELECT o_orderkey, o_custkey, o_orderdate, CAST(year(o_orderdate) AS INTEGER) AS order_year
 FROM purchase_orders

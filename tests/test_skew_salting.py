@@ -255,3 +255,25 @@ def test_salting_balance_report(spark, sf001):
     assert [r.partition_id for r in rep] == list(range(20))
     assert sum(r.rows_before for r in rep) == sum(r.rows_after for r in rep) == jobs.skewed_set(spark, sf001).count()
     assert max(r.rows_after for r in rep) < max(r.rows_before for r in rep)
+
+
+def test_salted_join_is_the_same_bag_as_the_plain_join(spark):
+    # A third of the left rows share one key; the right side repeats that key twice.
+    left = spark.createDataFrame(
+        [(i, 7 if i % 3 == 0 else i % 50, f"v{i}") for i in range(600)] + [(999, None, "null key")],
+        "id bigint, k bigint, v string",
+    )
+    right = spark.createDataFrame([(7, "a"), (7, "b"), (3, "c"), (None, "d")] + [(k, f"r{k}") for k in range(10, 20)],
+                                  "rk bigint, w string")
+    hot = diagnostics.heavy_hitters(left, "k", 0.1).select(F.col("k").alias("key"))
+    salted = salting.salted_join(left, right, "k", "rk", hot, 8, left_ids=["id"])
+    plain = left.join(right, left.k == right.rk)
+    assert sorted(tuple(r) for r in salted.collect()) == sorted(tuple(r) for r in plain.collect())
+    assert salted.count() == 504  # 200 hot rows x 2 copies, 8 more k=7 rows x 2, 8 with k=3, 80 with k in 10..19
+
+
+def test_salted_enrichment_matches_sql(spark, sf01, odd):
+    from saltmarsh.plans import order_book
+
+    for root in (sf01, odd):
+        assert_matches_sql(order_book.salted_enrich_lineitems(spark, root), root, order_book.ENRICHED_FACT_SQL)
