@@ -94,11 +94,23 @@ CURRENT_DATE = dt.date(1995, 6, 17)
 TPCH_TABLES = ("region", "nation", "supplier", "customer", "part", "partsupp", "orders", "lineitem")
 
 
+# Rows each generating task produces (orders: about four lines each, so fewer per task).
+ROWS_PER_TASK = 2_000_000
+ORDERS_PER_TASK = 500_000
+
+
 def range_source(spark: SparkSession, n: int = 5, num_partitions: int | None = None) -> DataFrame:
     """Rows ``id`` = 0..n-1, generated in parallel on the cluster."""
     return spark.range(0, n, 1, num_partitions)
 
 
+def _ids(spark: SparkSession, n: int, per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``id`` 0..n-1 split so no task generates more than ``per_task`` rows (at least the
+    session's default parallelism, so small tables still use every core)."""
+    tasks = max(spark.sparkContext.defaultParallelism, -(-n // per_task))
+    return spark.range(0, n, 1, tasks)
+
+
 class _Draw:
     """Hash draws for one table: ``int(col, lo, hi)`` is uniform in ``lo..hi`` per row."""
 
@@ -181,7 +193,7 @@ def tpch_tables(spark: SparkSession, scale: float, seed: int = 0) -> dict[str, D
     key = F.col("id") + 1
     d = _Draw(seed, "supplier", key)
     s_nation = d.int("nation", 0, 24).cast("int")
-    supplier = spark.range(n_supp).select(
+    supplier = _ids(spark, n_supp).select(
         key.alias("s_suppkey"),
         _digits("Supplier#", key).alias("s_name"),
         d.text("addr", 3).alias("s_address"),
@@ -193,7 +205,7 @@ def tpch_tables(spark: SparkSession, scale: float, seed: int = 0) -> dict[str, D
 
     d = _Draw(seed, "customer", key)
     c_nation = d.int("nation", 0, 24).cast("int")
-    customer = spark.range(n_cust).select(
+    customer = _ids(spark, n_cust).select(
         key.alias("c_custkey"),
         _digits("Customer#", key).alias("c_name"),
         d.text("addr", 3).alias("c_address"),
@@ -206,7 +218,7 @@ def tpch_tables(spark: SparkSession, scale: float, seed: int = 0) -> dict[str, D
 
     d = _Draw(seed, "part", key)
     mfgr = d.int("mfgr", 1, 5)
-    part = spark.range(n_part).select(
+    part = _ids(spark, n_part).select(
         key.alias("p_partkey"),
         F.concat_ws(" ", *[d.pick(f"name{i}", COLORS) for i in range(5)]).alias("p_name"),
         F.concat(F.lit("Manufacturer#"), mfgr.cast("string")).alias("p_mfgr"),
@@ -221,7 +233,7 @@ def tpch_tables(spark: SparkSession, scale: float, seed: int = 0) -> dict[str, D
     i = F.col("i")
     d = _Draw(seed, "partsupp", key)
     partsupp = (
-        spark.range(n_part)
+        _ids(spark, n_part, ROWS_PER_TASK // SUPPLIERS_PER_PART)
         .withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(SUPPLIERS_PER_PART - 1))))
         .select(
             key.alias("ps_partkey"),
@@ -289,7 +301,7 @@ def _orders_and_lines(spark, seed, n_orders, n_cust, n_part, n_supp):
             ld.text("c", 4, n).alias("l_comment"),
         )
 
-    base = spark.range(n_orders).select(
+    base = _ids(spark, n_orders, ORDERS_PER_TASK).select(
         okey.alias("o_orderkey"),
         custkey.alias("o_custkey"),
         orderdate.alias("o_orderdate"),
@@ -352,7 +364,7 @@ def generate_sales(spark: SparkSession, n: int, seed: int = 0, customers: int =
     uniform in 50..1000 rounded to cents, and one of seven countries."""
     key = F.col("id") + 1
     d = _Draw(seed, "sales", key)
-    return spark.range(n).select(
+    return _ids(spark, n).select(
         key.alias("order_id"),
         d.int("cust", 1, customers).alias("customer_id"),
         d.money("amount", 5000, 100000).cast("double").alias("amount"),
