@@ -88,6 +88,17 @@ EVENT_SCHEMA = T.StructType(
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
+
+def event_schema(*fields: str) -> T.StructType:
+    """The declared event schema cut down to ``Event`` and the top-level ``fields`` a report
+    reads (plus the corrupt-record column). Parsing skips every other field, and a line's
+    validity then depends only on its JSON syntax."""
+    keep = {"Event", CORRUPT, *fields}
+    return T.StructType([f for f in EVENT_SCHEMA.fields if f.name in keep])
+
+
+TASK_END_FIELDS = ("Stage ID", "Stage Attempt ID", "Task End Reason", "Task Info", "Task Metrics")
+
 TASK_RECORD_COLUMNS = (
     "app_id",
     "line_no",
@@ -115,17 +126,20 @@ def _mentions(line: Column, events: Sequence[str]) -> Column:
     return cond
 
 
-def parse_lines(lines: DataFrame, events: Sequence[str] | None = None) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, events: Sequence[str] | None = None, fields: Sequence[str] = ()
+) -> DataFrame:
     """Parse raw lines with the declared schema; adds ``ev`` (struct) and ``valid`` (bool).
 
     ``events`` pre-filters lines by a substring test on the event names, so lines of other
-    events skip JSON parsing. A line is valid when it parses without error and is one JSON
-    object (trimmed text starts with ``{`` and ends with ``}``).
+    events skip JSON parsing; ``fields`` names the top-level fields to parse besides
+    ``Event``. A line is valid when it parses without error and is one JSON object
+    (trimmed text starts with ``{`` and ends with ``}``).
     """
     line = F.col("line")
     if events:
         lines = lines.where(_mentions(line, events))
-    ev = F.from_json(line, EVENT_SCHEMA, _JSON_OPTIONS)
+    ev = F.from_json(line, event_schema(*fields), _JSON_OPTIONS)
     text = F.trim(line)
     valid = (
         F.col("ev").isNotNull()
@@ -151,7 +165,7 @@ def _field(*path: str) -> Column:
 
 def task_records(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """One typed row per task-end event (repeated lines once, invalid lines skipped)."""
-    parsed = parse_lines(lines, [TASK_END])
+    parsed = parse_lines(lines, [TASK_END], TASK_END_FIELDS)
     ends = parsed.where(F.col("valid") & (_field("Event") == TASK_END))
 
     def info(name: str) -> Column:
@@ -294,7 +308,7 @@ def application_runs(lines: DataFrame) -> DataFrame:
     Only valid JSON lines count. Start and name come from the first application-start
     line, the end from the last application-end line.
     """
-    parsed = parse_lines(lines).where(F.col("valid"))
+    parsed = parse_lines(lines, fields=("App Name", "Timestamp")).where(F.col("valid"))
     events = parsed.select(
         "app_id",
         "line_no",
@@ -328,7 +342,8 @@ def stage_retries(lines: DataFrame) -> DataFrame:
     One parse of the relevant lines feeds a single aggregation per stage attempt; a small
     window over each stage's attempts then keeps stages with two or more.
     """
-    parsed = parse_lines(lines, [TASK_END, STAGE_SUBMITTED, STAGE_COMPLETED]).where(F.col("valid"))
+    fields = ("Stage ID", "Stage Attempt ID", "Stage Info", "Task Info")
+    parsed = parse_lines(lines, [TASK_END, STAGE_SUBMITTED, STAGE_COMPLETED], fields).where(F.col("valid"))
     event = _field("Event")
     rows = parsed.where(event.isin(TASK_END, STAGE_SUBMITTED, STAGE_COMPLETED)).select(
         "app_id",

@@ -180,3 +180,15 @@ def test_reads_a_real_event_log(spark, tmp_path):
     assert len(apps) == 1 and apps[0].finished and apps[0].task_count == recs.count()
     summary = run_log.stage_summary(recs).collect()
     assert sum(r.tasks for r in summary) == recs.count()
+
+
+def test_validity_depends_on_json_syntax_only(spark):
+    # Made-up lines: valid JSON with odd field types, and two broken ones.
+    rows = [
+        ("app", 1, '{"Event":"SparkListenerStageSubmitted","Stage Info":"not an object"}'),
+        ("app", 2, '{"Event":"Custom","Stage ID":"x"}'),
+        ("app", 3, '{"Event":"SparkListenerTaskEnd","Stage ID":1'),
+        ("app", 4, '{"Event":"A"} trailing'),
+    ]
+    bad = sorted(r.line_no for r in run_log.bad_lines(spark.createDataFrame(rows, RAW)).collect())
+    assert bad == [3, 4]
