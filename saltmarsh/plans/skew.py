@@ -8,20 +8,16 @@ first 5 of those relabelled AUSTRALIA.
 
 from __future__ import annotations
 
-import contextlib
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltmarsh.functions.money import line_revenue
 from saltmarsh.operators import diagnostics, enrich, revenue, salting, skew
 from saltmarsh.plans.order_book import ENRICHED_LINES_SQL, REVENUE_BY_REGION_YEAR_SQL, job_output, lines_of_year
+from saltmarsh.runtime import session_conf
 from saltmarsh.sources import sinks
 from saltmarsh.sources.order_book import ORDER_BOOK, load_order_book, read_table
 
-log = logging.getLogger(__name__)
-
 HOT_KEY = "ASIA"
 NEW_KEY = "AUSTRALIA"
 YEAR = 1996
@@ -46,22 +42,6 @@ BASE_COLUMNS = (
 SALT_ID = ("l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_extendedprice", "l_discount", "r_name", "copy_index")
 
 
-@contextlib.contextmanager
-def session_conf(spark: SparkSession, settings: dict[str, str]):
-    """Apply SQL settings for the actions run inside the block, then restore them."""
-    old = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        yield
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
 def year_lines(spark: SparkSession, root: str, year: int = YEAR) -> DataFrame:
     """Enriched lines of one order year with their revenue (the base of the skewed set)."""
     return revenue.with_line_revenue(lines_of_year(spark, root, year)).select(*BASE_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 # Optional override for where jobs write their result tables.
 OUTPUT_KEY = "spark.saltmarsh.outputDir"
+# Where a local session with no checkpoint folder records the folder it was given.
+LOCAL_DIR_KEY = "spark.saltmarsh.localSharedDir"
 # Largest dimension (in rows) that jobs will ship whole to every task.
 DEFAULT_BROADCAST_ROWS = 100_000
 
@@ -24,7 +27,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not path:
-        path = spark.conf.get(OUTPUT_KEY + ".fallback", None)
+        path = spark.conf.get(LOCAL_DIR_KEY, None)
     if path:
         return path.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
@@ -33,7 +36,7 @@ def shared_dir(spark: SparkSession) -> str:
         )
     path = tempfile.mkdtemp(prefix="saltmarsh-")
     spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set(OUTPUT_KEY + ".fallback", path)
+    spark.conf.set(LOCAL_DIR_KEY, path)
     return path
 
 
@@ -86,3 +89,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if row_count_at_most(df, max_rows):
         return F.broadcast(df)
     return df
+
+
+@contextlib.contextmanager
+def session_conf(spark: SparkSession, settings: dict[str, str]):
+    """Apply SQL settings for the actions run inside the block, then restore them."""
+    old = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
