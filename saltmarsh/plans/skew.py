@@ -327,31 +327,45 @@ def salting_balance_report(
     ).orderBy("partition_id")
 
 
+SEARCH_ROUNDS = (64, 256, 1024, 4096, 16384)
+
+
 def salt_count_search(
-    spark: SparkSession, root: str, partitions: int = 20, max_salts: int = 64, seed: int = 0
+    spark: SparkSession, root: str, partitions: int = 20, seed: int = 0, rounds: tuple[int, ...] = SEARCH_ROUNDS
 ) -> DataFrame:
-    """For salt counts 1..``max_salts``: largest partition, mean and whether max <= 2 x mean.
-
-    Placement is computed for every candidate in one pass over the skewed set. ``chosen``
-    marks the smallest count that is balanced.
+    """Smallest salt count that brings the largest of ``partitions`` partitions of the
+    skewed set within twice the mean, found by trying increasing counts.
+
+    Counts are tried in widening rounds (1..64, then up to 256, 1024, ...), each round one
+    pass over the skewed set that places every row for every count in the round. The
+    search stops at the first round with a balanced count, or once counts exceed the
+    largest key's row count (more salts cannot split it further). Output: one row per count
+    tried, with its largest and mean partition size, ``balanced`` and ``chosen`` (the
+    smallest balanced count).
     """
     rows = skewed_set(spark, root, copy_col="copy_index")
-    placed = salting.placement_by_salt_count(rows, "r_name", list(range(1, max_salts + 1)), partitions, seed, SALT_ID)
-    per_n = placed.groupBy("num_salts").agg(
-        F.max("row_count").alias("max_partition_rows"),
-        (F.sum("row_count") / F.lit(partitions)).alias("mean_partition_rows"),
-    )
-    balanced = F.col("max_partition_rows") <= 2 * F.col("mean_partition_rows")
-    flagged = per_n.withColumn("balanced", balanced)
-    best = flagged.where("balanced").agg(F.min("num_salts").alias("__best"))
-    out = diagnostics.attach_totals(flagged, best)
-    return out.select(
-        F.col("num_salts").cast("int"),
-        "max_partition_rows",
-        "mean_partition_rows",
-        "balanced",
-        F.coalesce(F.col("num_salts") == F.col("__best"), F.lit(False)).alias("chosen"),
-    ).orderBy("num_salts")
+    largest = rows.groupBy("r_name").count().agg(F.max("count")).first()[0] or 0
+    tried: list[tuple] = []
+    low = 1
+    for high in rounds:
+        placed = salting.placement_by_salt_count(rows, "r_name", list(range(low, high + 1)), partitions, seed, SALT_ID)
+        per_n = placed.groupBy("num_salts").agg(
+            F.max("row_count").alias("max_partition_rows"),
+            (F.sum("row_count") / F.lit(partitions)).alias("mean_partition_rows"),
+        )
+        found = [
+            (int(r.num_salts), int(r.max_partition_rows), float(r.mean_partition_rows),
+             r.max_partition_rows <= 2 * r.mean_partition_rows)
+            for r in per_n.collect()
+        ]
+        tried.extend(found)
+        if any(f[3] for f in found) or high >= largest:
+            break
+        low = high + 1
+    best = min((f[0] for f in tried if f[3]), default=None)
+    schema = "num_salts int, max_partition_rows bigint, mean_partition_rows double, balanced boolean, chosen boolean"
+    out = spark.createDataFrame([(*f, f[0] == best) for f in tried], schema)
+    return out.orderBy("num_salts")
 
 
 # --- heavy keys -------------------------------------------------------------------------

@@ -148,10 +148,9 @@ def test_placement_search_matches_real_repartition(spark, sf01):
     assert predicted == {r.partition_id: r.row_count for r in real.collect()}
     search = {r.num_salts: r for r in jobs.salt_count_search(spark, sf01).collect()}
     chosen = [n for n, r in search.items() if r.chosen]
-    assert len(chosen) <= 1
-    if chosen:
-        assert search[chosen[0]].balanced
-        assert not any(r.balanced for n, r in search.items() if n < chosen[0])
+    assert len(chosen) == 1 and search[chosen[0]].balanced
+    assert not any(r.balanced for n, r in search.items() if n < chosen[0])
+    assert sorted(search) == list(range(1, max(search) + 1))
 
 
 def test_partition_distribution_counts_add_up(spark):
