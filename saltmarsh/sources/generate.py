@@ -5,7 +5,7 @@ however it is partitioned and whichever tasks are re-run, and every task generat
 own rows from ``spark.range`` with no shuffle.
 
 ``generate_tpch`` makes the eight TPC-H tables at a scale factor, following the
-specification's sizes, keys and value ranges (rows differ from the reference ``dbgen``'s,
+specification's sizes, keys and value ranges (rows differ from those of TPC's ``dbgen`` tool,
 so the output is TPC-H-shaped, not byte-identical). ``generate_sales`` makes daily sales
 rows like the sales CSV files.
 """
