@@ -1,8 +1,7 @@
 """Diagnostics: row counts, schemas, join losses, partition placement and heavy keys.
 
 Every report is a lazy DataFrame; none gathers table data on the driver. Where one row of
-table-wide totals must meet many rows, it is attached with an equi-join on a constant key
-against the broadcast one-row side.
+table-wide totals must meet many rows, each total is attached as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -23,9 +22,13 @@ def row_count(df: DataFrame) -> DataFrame:
 
 
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add the columns of a one-row ``totals`` frame to every row of ``df``."""
-    one = "__one"
-    return df.withColumn(one, F.lit(1)).join(F.broadcast(totals.withColumn(one, F.lit(1))), on=one).drop(one)
+    """Add the columns of a one-row ``totals`` frame to every row of ``df``.
+
+    The totals row is one scalar subquery (a struct of all its columns): computed once,
+    then used like a constant, so no join (and no cross join) is planned.
+    """
+    packed = totals.select(F.struct(*totals.columns).alias("__totals")).scalar()
+    return df.select("*", *[packed.getField(c).alias(c) for c in totals.columns])
 
 
 def partition_distribution(df: DataFrame, name: str = "row_count") -> DataFrame:
@@ -178,7 +181,8 @@ def heavy_hitters(df: DataFrame, key: str, threshold: float = 0.01, capacity: in
     """Keys holding at least ``threshold`` of all rows, with over-estimated counts, in one pass.
 
     Every task summarises its rows with a Misra-Gries sketch of ``capacity`` counters; the
-    summaries (at most ``capacity`` rows per task) are merged with a Spark aggregation. A
+    summaries (at most ``capacity`` rows per task) are checkpointed, so the data is read
+    once, and merged with a Spark aggregation. A
     key's estimate is the sum of its counters plus every task's decrement, so it is never
     below the true count and exceeds it by at most rows / (capacity + 1). Every key with
     at least ``threshold`` of the rows is reported; with the default capacity, no key
@@ -197,7 +201,12 @@ def heavy_hitters(df: DataFrame, key: str, threshold: float = 0.01, capacity: in
             T.StructField("rows", T.LongType()),
         ]
     )
-    summaries = df.select(key).mapInArrow(_misra_gries(key, key_type, capacity), out_schema)
+    from saltmarsh.runtime import shared_dir
+
+    shared_dir(df.sparkSession)  # the summaries are checkpointed under the shared folder
+    # One pass over the data: the small per-task summaries are materialised once and both
+    # the per-key sums and the totals below read them.
+    summaries = df.select(key).mapInArrow(_misra_gries(key, key_type, capacity), out_schema).checkpoint()
     meta = summaries.where(F.col("kind") == "meta").agg(
         F.sum("decrement").alias("__decrement"), F.sum("rows").alias("__rows")
     )
