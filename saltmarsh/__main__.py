@@ -10,21 +10,30 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import DataFrame
+
 from saltmarsh.plans import generate, order_book, run_logs, sales, skew
 
 MODULES = (order_book, skew, sales, run_logs, generate)
 
 
 def jobs() -> dict:
-    """Every public job ``f(spark, root, ...)`` of the plan modules, by name."""
+    """Every public job of the plan modules, by name: ``f(spark, root, ...) -> DataFrame``
+    whose other parameters all have defaults."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
-                found[name] = fn
+            sig = inspect.signature(fn)
+            params = list(sig.parameters.values())
+            if [p.name for p in params[:2]] != ["spark", "root"]:
+                continue
+            if any(p.default is inspect.Parameter.empty for p in params[2:]):
+                continue
+            if sig.return_annotation not in ("DataFrame", DataFrame):
+                continue
+            found[name] = fn
     return found
 
 
