@@ -104,6 +104,16 @@ def start_run_log_stream(
     return writer.start()
 
 
+SUMMARY_SCHEMA = (
+    "app_id string, stage_id int, stage_attempt_id int, tasks bigint, failed_tasks bigint, run_time_ms bigint, "
+    "disk_bytes_spilled bigint, shuffle_records_read bigint, shuffle_bytes_written bigint"
+)
+
+
 def read_summary(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The current per-stage summary of a stream working under ``work_dir``."""
-    return spark.read.parquet(_paths(work_dir)["summary"])
+    """The current per-stage summary of a stream working under ``work_dir`` (empty before
+    any task-end record has arrived)."""
+    try:
+        return spark.read.parquet(_paths(work_dir)["summary"])
+    except AnalysisException:
+        return spark.createDataFrame([], SUMMARY_SCHEMA)

@@ -104,9 +104,16 @@ def start_sales_revenue_stream(
     return writer.start()
 
 
+TOTALS_SCHEMA = "country string, total_revenue decimal(38,2)"
+
+
 def read_totals(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The current per-country totals of a stream working under ``work_dir``."""
-    return spark.read.parquet(_paths(work_dir)["totals"])
+    """The current per-country totals of a stream working under ``work_dir`` (empty before
+    any valid line has arrived)."""
+    try:
+        return spark.read.parquet(_paths(work_dir)["totals"])
+    except AnalysisException:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:

@@ -67,3 +67,9 @@ def test_run_log_stream_counts_each_line_once(spark, tmp_path):
     handle(spark.createDataFrame(rows[6:], schema), 1)  # re-run of batch 1 after a failure
     again = sorted(tuple(r) for r in run_log_stream.read_summary(spark, work).collect())
     assert again == got
+
+
+def test_reading_before_any_batch_gives_empty_tables(spark, tmp_path):
+    assert sales_stream.read_totals(spark, str(tmp_path / "a")).count() == 0
+    summary = run_log_stream.read_summary(spark, str(tmp_path / "b"))
+    assert summary.count() == 0 and summary.columns[:3] == ["app_id", "stage_id", "stage_attempt_id"]
