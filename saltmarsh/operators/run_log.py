@@ -99,26 +99,6 @@ def event_schema(*fields: str) -> T.StructType:
 
 TASK_END_FIELDS = ("Stage ID", "Stage Attempt ID", "Task End Reason", "Task Info", "Task Metrics")
 
-TASK_RECORD_COLUMNS = (
-    "app_id",
-    "line_no",
-    "stage_id",
-    "stage_attempt_id",
-    "task_id",
-    "task_index",
-    "task_attempt",
-    "executor_id",
-    "launch_time_ms",
-    "finish_time_ms",
-    "failed",
-    "end_reason",
-    "run_time_ms",
-    "disk_bytes_spilled",
-    "shuffle_records_read",
-    "shuffle_bytes_written",
-)
-
-
 def _mentions(line: Column, events: Sequence[str]) -> Column:
     cond = F.lit(False)
     for e in events:

@@ -82,13 +82,3 @@ def load_order_book(
     """Open the five tables the revenue jobs join, keyed by role (lines, orders, ...)."""
     return {role: read_table(spark, root, table) for role, table in names.as_dict().items()}
 
-
-def tables_by_role(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, ...]:
-    """Unpack a role mapping into (lines, orders, customers, nations, regions)."""
-    return (
-        tables["lines"],
-        tables["orders"],
-        tables["customers"],
-        tables["nations"],
-        tables["regions"],
-    )

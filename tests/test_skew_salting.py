@@ -276,3 +276,15 @@ def test_salted_enrichment_matches_sql(spark, sf01, odd):
 
     for root in (sf01, odd):
         assert_matches_sql(order_book.salted_enrich_lineitems(spark, root), root, order_book.ENRICHED_FACT_SQL)
+
+
+def test_salted_group_totals_equal_plain_totals(spark, sf01):
+    from saltmarsh.functions.money import line_revenue
+    from saltmarsh.sources.order_book import read_table
+
+    lines = read_table(spark, sf01, "order_lines")
+    hot = diagnostics.heavy_hitters(lines, "l_partkey", 0.01).select("l_partkey")
+    measures = {"n": F.lit(1).cast("bigint"), "rev": line_revenue()}
+    salted = salting.salted_group_totals(lines, "l_partkey", hot, 8, measures, id_cols=["l_orderkey", "l_linenumber"])
+    plain = lines.groupBy("l_partkey").agg(F.count(F.lit(1)).alias("n"), F.sum(line_revenue()).alias("rev"))
+    assert sorted(tuple(r) for r in salted.collect()) == sorted(tuple(r) for r in plain.collect())
