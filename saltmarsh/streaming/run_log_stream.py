@@ -1,20 +1,22 @@
 """The per-stage event-log summary, kept current while logs are still being written.
 
 New chunks of raw event-log lines (``app_id``, ``line_no``, ``line``) land as Parquet
-files; lines of one application arrive in order, lines of different applications
-interleave. For every micro-batch a Structured Streaming query:
-
-1. sets aside the batch's lines that are not valid JSON in ``bad_lines/batch_id=N``,
-2. parses task-end records and drops those whose (app_id, line_no) was already recorded,
-   within the batch or by an earlier batch,
-3. writes the new records to ``records/batch_id=N`` and their per-stage partial sums to
-   ``partials/batch_id=N`` (dynamic partition overwrite),
+files; lines of one application arrive in line order, lines of different applications
+interleave. For every micro-batch ``N`` a Structured Streaming query:
+
+1. drops lines already seen: copies within the batch, and lines at or below their
+   application's highest line number seen by earlier batches (``marks``; with lines
+   arriving in order, only a repeated line can be there),
+2. sets aside the remaining lines that are not valid JSON in ``bad_lines/batch_id=N``,
+3. writes the task-end records to ``records/batch_id=N``, their per-stage partial sums to
+   ``partials/batch_id=N`` and each application's highest line number to
+   ``marks/batch_id=N`` (dynamic partition overwrite),
 4. rebuilds ``summary`` from ``partials``.
 
 Exactly once. The checkpoint records which files each batch read; a batch re-run after a
 failure overwrites its own ``batch_id`` partitions and compares only against earlier
-batches, so a restart at any point gives the same final summary. No streaming state grows
-with the log: earlier records are read back (keys only) to drop repeats.
+batches, so a restart at any point gives the same final summary. Nothing read back grows
+with the log itself: ``marks`` holds one row per application and batch.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ SUM_COLUMNS = ("tasks", "failed_tasks", "run_time_ms", "disk_bytes_spilled", "sh
 
 def _paths(work_dir: str) -> dict[str, str]:
     w = work_dir.rstrip("/")
-    return {name: f"{w}/{name}" for name in ("checkpoint", "bad_lines", "records", "partials", "summary")}
+    return {name: f"{w}/{name}" for name in ("checkpoint", "bad_lines", "records", "partials", "marks", "summary")}
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -52,23 +54,29 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
         return None
 
 
+def new_lines(batch: DataFrame, marks: DataFrame | None) -> DataFrame:
+    """Lines of ``batch`` not seen before: one copy of each (app_id, line_no), above the
+    application's highest earlier line number in ``marks`` (``app_id``, ``line_no``)."""
+    lines = batch.dropDuplicates(["app_id", "line_no"])
+    if marks is None:
+        return lines
+    high = marks.groupBy("app_id").agg(F.max("line_no").alias("__seen"))
+    fresh = lines.join(high, "app_id", "left")
+    return fresh.where(F.col("__seen").isNull() | (F.col("line_no") > F.col("__seen"))).drop("__seen")
+
+
 def _process_batch(paths: dict[str, str]):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = batch.persist()
+        lines = new_lines(batch, _earlier(spark, paths["marks"], batch_id)).persist()
         try:
             _write_batch(run_log.bad_lines(lines), paths["bad_lines"], batch_id)
-            records = run_log.task_records(lines)
-            earlier = _earlier(spark, paths["records"], batch_id)
-            if earlier is not None:
-                seen = earlier.select("app_id", "line_no").join(
-                    records.select("app_id", "line_no"), ["app_id", "line_no"], "left_semi"
-                )
-                records = records.join(seen, ["app_id", "line_no"], "left_anti")
-            records = records.persist()
+            records = run_log.task_records(lines, dedupe=False).persist()
             _write_batch(records, paths["records"], batch_id)
             _write_batch(run_log.stage_summary(records), paths["partials"], batch_id)
             records.unpersist()
+            marks = lines.groupBy("app_id").agg(F.max("line_no").alias("line_no"))
+            _write_batch(marks, paths["marks"], batch_id)
         finally:
             lines.unpersist()
         try:
