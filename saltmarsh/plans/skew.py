@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from saltmarsh.functions.money import line_revenue
 from saltmarsh.operators import diagnostics, enrich, revenue, salting, skew
 from saltmarsh.plans.order_book import ENRICHED_LINES_SQL, REVENUE_BY_REGION_YEAR_SQL, job_output, lines_of_year
-from saltmarsh.runtime import session_conf
+from saltmarsh.runtime import session_conf, shared_dir
 from saltmarsh.sources import sinks
 from saltmarsh.sources.order_book import ORDER_BOOK, load_order_book, read_table
 
@@ -264,10 +264,12 @@ def salted_revenue_job(
 
     Writes two labelled histograms beside the result: input rows per physical partition
     of the skewed set, and partial-sum rows per partition after salting. Returns the
-    totals per region and year as written.
+    totals per region and year as written. The salted set is built once (checkpointed to
+    the shared folder) and both histograms and the totals read it.
     """
     out = output or job_output(spark, "salted_revenue", root)
-    salted = salted_set(spark, root, n, seed)
+    shared_dir(spark)
+    salted = salted_set(spark, root, n, seed).checkpoint()
     partials = salting.partial_sum(salted, ["r_name", "order_year"], ["salt"])
     totals = salting.final_sum(partials, ["r_name", "order_year"])
     with session_conf(
@@ -309,13 +311,17 @@ def salting_balance_report(
     """Placement of the skewed set over 20 partitions before and after salting with 20 salts.
 
     One row per partition id: ``rows_before`` (hash on the region) and ``rows_after`` (hash
-    on the salted key). The two-stage revenue totals are written beside the report.
+    on the salted key). The two-stage revenue totals are written beside the report. The
+    salted set is built once (checkpointed to the shared folder); both placements and the
+    totals read it.
     """
     out = output or job_output(spark, "salting_balance", root)
-    before = partition_distribution(spark, root, partitions).withColumnRenamed("row_count", "rows_before")
-    after = diagnostics.partition_distribution(repartition_by_salted_key(spark, root, partitions, seed))
+    shared_dir(spark)
+    salted = salting.with_salted_key(salted_set(spark, root, partitions, seed)).checkpoint()
+    before = diagnostics.partition_distribution(salting.repartition_with_id(salted, partitions, "r_name"))
+    before = before.withColumnRenamed("row_count", "rows_before")
+    after = diagnostics.partition_distribution(salting.repartition_with_id(salted, partitions, "salted_region"))
     after = after.withColumnRenamed("row_count", "rows_after")
-    salted = salting.with_salted_key(salted_set(spark, root, partitions, seed))
     partials = salting.partial_sum(salted, ["r_name", "order_year"], ["salted_region"])
     sinks.write_parquet(salting.final_sum(partials, ["r_name", "order_year"]), f"{out}/totals")
     ids = spark.range(partitions).select(F.col("id").cast("int").alias("partition_id"))
