@@ -136,19 +136,26 @@ def placement_by_salt_count(
     """Rows per partition if the rows were salted with each of ``salt_counts`` salts and
     hash-partitioned on the salted key into ``partitions`` partitions.
 
-    Computed in one pass: each row is expanded once per candidate count, reduced at once
-    by the map-side partial aggregate, and placed with ``pmod(hash(salted_key), partitions)``,
-    the placement ``repartition(partitions, salted_key)`` uses. Output: ``num_salts``,
+    Computed in one pass: each row is expanded once per candidate count and reduced at once
+    by the map-side partial aggregate to counts per (count, key, salt); each such group is
+    placed with ``pmod(hash(salted_key), partitions)``, the placement
+    ``repartition(partitions, salted_key)`` uses. Output: ``num_salts``,
     ``partition_id``, ``row_count`` (empty partitions absent).
     """
     cols = list(id_cols) if id_cols else list(df.columns)
     counts = F.array(*[F.lit(int(c)) for c in salt_counts])
     row_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
     expanded = df.select(F.col(key), row_hash.alias("__hash")).withColumn("num_salts", F.explode(counts))
-    expanded = expanded.withColumn("__salt", F.pmod(F.col("__hash"), F.col("num_salts")))
+    # Placement depends only on (key, salt): count rows per (count, key, salt) first, so the
+    # salted key is built and hashed once per group instead of once per row and count.
+    per_salt = expanded.groupBy("num_salts", key, F.pmod(F.col("__hash"), F.col("num_salts")).alias("__salt")).agg(
+        F.count(F.lit(1)).alias("__rows")
+    )
     salted = F.concat_ws("_", F.col(key), F.col("__salt").cast("string"))
-    placed = expanded.select("num_salts", F.pmod(F.hash(salted), F.lit(partitions)).cast("int").alias("partition_id"))
-    return placed.groupBy("num_salts", "partition_id").agg(F.count(F.lit(1)).alias("row_count"))
+    placed = per_salt.select(
+        "num_salts", F.pmod(F.hash(salted), F.lit(partitions)).cast("int").alias("partition_id"), "__rows"
+    )
+    return placed.groupBy("num_salts", "partition_id").agg(F.sum("__rows").alias("row_count"))
 
 
 def salted_join(

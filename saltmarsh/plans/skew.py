@@ -349,7 +349,9 @@ def salt_count_search(
     tried, with its largest and mean partition size, ``balanced`` and ``chosen`` (the
     smallest balanced count).
     """
-    rows = skewed_set(spark, root, copy_col="copy_index")
+    shared_dir(spark)
+    # Built once (checkpointed to the shared folder); every round reads it.
+    rows = skewed_set(spark, root, copy_col="copy_index").checkpoint()
     largest = rows.groupBy("r_name").count().agg(F.max("count")).first()[0] or 0
     tried: list[tuple] = []
     low = 1
