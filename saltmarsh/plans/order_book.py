@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +44,11 @@ REQUIRED_COLUMNS = {
 
 
 def _root_tag(root: str) -> str:
-    """Short stable tag of an input root, so outputs of different inputs never mix."""
-    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
+    """Stable tag of an input root: its folder name and a short hash of the full path, so
+    outputs of different inputs never mix (for example ``sf0.1-3f2a9c01d4``)."""
+    path = root.rstrip("/")
+    name = re.sub(r"[^A-Za-z0-9._-]", "_", path.rsplit("/", 1)[-1]) or "root"
+    return f"{name}-{hashlib.sha1(path.encode()).hexdigest()[:10]}"
 
 
 def job_output(spark: SparkSession, job: str, root: str) -> str:
