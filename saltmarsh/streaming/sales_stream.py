@@ -1,8 +1,9 @@
 """Revenue per country, kept current as daily sales files land.
 
-Files land in a folder as Parquet holding raw sales rows (the CSV fields as text plus
-``source_file`` and ``line_no``), each sales file arriving whole. A Structured Streaming
-query reads them with the declared schema and, for every micro-batch ``N``:
+Daily sales CSV files land in a folder, each arriving whole (or, with
+``source_format="parquet"``, Parquet files of raw sales rows: the CSV fields as text plus
+``source_file`` and ``line_no``). A Structured Streaming query reads them with the
+declared schema and, for every micro-batch ``N``:
 
 1. removes copies of a line within the batch (a line belongs to one sales file, and a
    sales file arrives whole in one batch),
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saltmarsh.operators import sales
-from saltmarsh.sources.sales_files import RAW_SALES_SCHEMA
+from saltmarsh.sources.sales_files import RAW_SALES_SCHEMA, csv_files_to_rows
 
 
 def _paths(work_dir: str) -> dict[str, str]:
@@ -86,17 +87,26 @@ def start_sales_revenue_stream(
     work_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    source_format: str = "csv",
+    pattern: str = "*.csv",
 ) -> StreamingQuery:
     """Start the stream over ``landing_dir``; state and tables live under ``work_dir``.
 
-    With ``available_now`` the query processes every file present and stops; otherwise it
-    keeps running and picks up new files as they land.
+    ``source_format`` is ``csv`` (whole sales CSV files matching ``pattern``, line numbers
+    kept) or ``parquet`` (raw sales rows). With ``available_now`` the query processes every
+    file present and stops; otherwise it keeps running and picks up new files as they land.
     """
     paths = _paths(work_dir)
-    reader = spark.readStream.schema(RAW_SALES_SCHEMA)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    source = reader.parquet(landing_dir)
+    if source_format == "csv":
+        files = reader.option("pathGlobFilter", pattern).text(landing_dir, wholetext=True)
+        source = csv_files_to_rows(files)
+    elif source_format == "parquet":
+        source = reader.schema(RAW_SALES_SCHEMA).parquet(landing_dir)
+    else:
+        raise ValueError(f"unknown source format {source_format!r}")
     writer = source.writeStream.foreachBatch(_process_batch(paths)).option(
         "checkpointLocation", paths["checkpoint"]
     )

@@ -30,12 +30,12 @@ def test_sales_stream_survives_restarts_and_relanded_files(spark, tmp_path):
     day1 += [day1[0]]  # a line read twice
     day2 = sales_file("d2.csv", [("1.50", "US"), ("2", "FR")])
     land(spark, day1, schema, landing)
-    run(sales_stream.start_sales_revenue_stream(spark, landing, work))
+    run(sales_stream.start_sales_revenue_stream(spark, landing, work, source_format="parquet"))
     first = {r.country: r.total_revenue for r in sales_stream.read_totals(spark, work).collect()}
     assert first == {"US": Decimal("10.00"), "DE": Decimal("5.00")}
     land(spark, day2, schema, landing)
     land(spark, day1, schema, landing)  # the first file lands again
-    run(sales_stream.start_sales_revenue_stream(spark, landing, work, max_files_per_trigger=1))
+    run(sales_stream.start_sales_revenue_stream(spark, landing, work, max_files_per_trigger=1, source_format="parquet"))
     got = {r.country: r.total_revenue for r in sales_stream.read_totals(spark, work).collect()}
     batch = sales.revenue_by_country(sales.typed_orders(spark.createDataFrame(day1 + day2, schema)))
     assert got == {r.country: r.total_revenue for r in batch.collect()}
@@ -73,3 +73,17 @@ def test_reading_before_any_batch_gives_empty_tables(spark, tmp_path):
     assert sales_stream.read_totals(spark, str(tmp_path / "a")).count() == 0
     summary = run_log_stream.read_summary(spark, str(tmp_path / "b"))
     assert summary.count() == 0 and summary.columns[:3] == ["app_id", "stage_id", "stage_attempt_id"]
+
+
+def test_sales_stream_reads_csv_files_across_restarts(spark, tmp_path):
+    landing, work = tmp_path / "daily", str(tmp_path / "work")
+    landing.mkdir()
+    # Made-up daily sales files.
+    (landing / "orders_2026-01-01_000.csv").write_text('order_id,customer_id,amount,country\n1,5,"10.50",us\n2,,bad,DE\n')
+    run(sales_stream.start_sales_revenue_stream(spark, str(landing), work))
+    (landing / "orders_2026-01-02_000.csv").write_text("order_id,customer_id,amount,country\n3,7, 4.5 ,US\n\n5,1,2,FR\n")
+    run(sales_stream.start_sales_revenue_stream(spark, str(landing), work))
+    got = {r.country: r.total_revenue for r in sales_stream.read_totals(spark, work).collect()}
+    assert got == {"US": Decimal("15.00"), "FR": Decimal("2.00")}
+    bad = [(r.source_file, r.line_no, r.reason) for r in sales_stream.read_quarantine(spark, work).collect()]
+    assert bad == [("orders_2026-01-01_000.csv", 3, "bad_amount")]
