@@ -208,17 +208,34 @@ def executor_load(records: DataFrame) -> DataFrame:
 def stage_task_skew(records: DataFrame) -> DataFrame:
     """Per stage attempt: tasks, longest and lower-median run time, and their ratio.
 
-    The lower median is the value at position ceil(n/2) in ascending order
-    (``percentile_disc(0.5)``), computed exactly and merged across tasks.
+    The lower median is the value at position ceil(n/2) in ascending order, computed
+    exactly: run times are first counted per (stage attempt, run time), map-side, then one
+    window per stage attempt, ordered by run time, gives the running count; the median is
+    the run time where that count first reaches ceil(n/2). The window sorts with spilling,
+    so a stage with very many tasks never has to fit in memory.
     """
     timed = records.where(F.col("run_time_ms").isNotNull())
-    agg = timed.groupBy(*STAGE_KEYS).agg(
-        F.count(F.lit(1)).alias("tasks"),
-        F.max("run_time_ms").alias("max_run_ms"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY run_time_ms)").cast("bigint").alias("median_run_ms"),
+    hist = timed.groupBy(*STAGE_KEYS, "run_time_ms").agg(F.count(F.lit(1)).alias("c"))
+    stage = Window.partitionBy(*STAGE_KEYS)
+    upto = stage.orderBy("run_time_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.select(
+        *STAGE_KEYS,
+        "run_time_ms",
+        "c",
+        F.sum("c").over(stage).alias("tasks"),
+        F.max("run_time_ms").over(stage).alias("max_run_ms"),
+        F.sum("c").over(upto).alias("cum"),
+    )
+    half = F.ceil(F.col("tasks") / F.lit(2))
+    median = ranked.where((F.col("cum") >= half) & (F.col("cum") - F.col("c") < half))
+    ratio = F.when(F.col("run_time_ms") != 0, F.col("max_run_ms").cast("double") / F.col("run_time_ms"))
+    return median.select(
+        *STAGE_KEYS,
+        F.col("tasks").cast("bigint").alias("tasks"),
+        "max_run_ms",
+        F.col("run_time_ms").alias("median_run_ms"),
+        ratio.alias("skew_ratio"),
     )
-    ratio = F.when(F.col("median_run_ms") != 0, F.col("max_run_ms").cast("double") / F.col("median_run_ms"))
-    return agg.withColumn("skew_ratio", ratio)
 
 
 def stage_task_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:

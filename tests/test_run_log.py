@@ -79,10 +79,11 @@ def test_summaries(spark, lines):
     summary = {(r.app_id, r.stage_id, r.stage_attempt_id): r for r in run_log.stage_summary(recs).collect()}
     s = summary[("app-a", 0, 0)]
     assert (s.tasks, s.failed_tasks, s.run_time_ms, s.shuffle_bytes_written) == (4, 1, 430, 21)
-    skew = {(r.app_id, r.stage_id): r for r in run_log.stage_task_skew(recs).collect()}
-    assert (skew[("app-a", 0)].median_run_ms, skew[("app-a", 0)].max_run_ms) == (20, 400)
-    assert skew[("app-a", 0)].skew_ratio == 20.0
-    assert skew[("app-b", 3)].skew_ratio is None
+    skew = {(r.app_id, r.stage_id, r.stage_attempt_id): r for r in run_log.stage_task_skew(recs).collect()}
+    first = skew[("app-a", 0, 0)]
+    assert (first.tasks, first.median_run_ms, first.max_run_ms, first.skew_ratio) == (3, 20, 400, 20.0)
+    assert skew[("app-a", 0, 1)].skew_ratio is None  # median 0
+    assert skew[("app-b", 3, 0)].skew_ratio is None
     failed = {r.task_index: r.recovered for r in run_log.failed_tasks(recs).collect()}
     assert failed == {1: True, 3: False}
     load = {(r.app_id, r.executor_id): r.tasks for r in run_log.executor_load(recs).collect()}
@@ -192,3 +193,21 @@ def test_validity_depends_on_json_syntax_only(spark):
     ]
     bad = sorted(r.line_no for r in run_log.bad_lines(spark.createDataFrame(rows, RAW)).collect())
     assert bad == [3, 4]
+
+
+def test_lower_median_against_brute_force(spark):
+    import random
+
+    rng = random.Random(11)
+    rows, runs = [], defaultdict(list)
+    for stage in range(4):
+        for t in range([1, 2, 9, 500][stage]):
+            run = rng.choice([0, 5, 5, 7, rng.randint(0, 3000)])
+            rows.append(("app", len(rows) + 1, task_end(stage, 0, t, t, run)))
+            runs[stage].append(run)
+    got = {r.stage_id: r for r in run_log.stage_task_skew(run_log.task_records(spark.createDataFrame(rows, RAW))).collect()}
+    for stage, values in runs.items():
+        values.sort()
+        r = got[stage]
+        assert (r.tasks, r.max_run_ms) == (len(values), values[-1])
+        assert r.median_run_ms == values[math.ceil(len(values) / 2) - 1]
