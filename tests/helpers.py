@@ -61,3 +61,14 @@ def write_tables(spark, folder: str, tables: dict) -> str:
     for name, (rows, schema) in tables.items():
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
     return folder
+
+
+def plan_text(df, mode: str = "simple") -> str:
+    """The physical plan as ``DataFrame.explain`` prints it."""
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode)
+    return out.getvalue()

@@ -5,12 +5,14 @@ import re
 
 import pytest
 
+from tests.helpers import plan_text
+
 from saltmarsh.__main__ import jobs
 from saltmarsh.plans import order_book, skew
 
 
 def physical(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return plan_text(df)
 
 
 @pytest.fixture()
