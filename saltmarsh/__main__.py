@@ -42,6 +42,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("root", nargs="?")
     parser.add_argument("--output")
+    parser.add_argument(
+        "--event-logs", action="store_true", help="ROOT is a Spark event-log folder (for the event-log jobs)"
+    )
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
@@ -56,7 +59,14 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"saltmarsh-{args.job}").getOrCreate()
     fn = available[args.job]
-    kwargs = {"output": args.output} if args.output and "output" in inspect.signature(fn).parameters else {}
+    params = inspect.signature(fn).parameters
+    kwargs = {"output": args.output} if args.output and "output" in params else {}
+    if args.event_logs:
+        if "lines" not in params:
+            parser.error(f"{args.job} does not read event logs")
+        from saltmarsh.sources.run_logs import read_event_log_dir
+
+        kwargs["lines"] = read_event_log_dir(spark, args.root)
     result = fn(spark, args.root, **kwargs)
     if args.show > 0:
         result.show(args.show, truncate=False)

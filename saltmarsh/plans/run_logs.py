@@ -1,7 +1,7 @@
 """Event-log jobs: task records, stage and executor summaries, application runs.
 
 Input is the raw event-log lines under a root folder (table ``run_log_lines``: ``app_id``,
-``line_no``, ``line``), or lines read from an event-log folder with
+``line_no``, ``line``), or, passed as ``lines=``, lines read from an event-log folder with
 ``saltmarsh.sources.run_logs.read_event_log_dir``.
 """
 
@@ -123,59 +123,69 @@ LEFT JOIN comp USING (app_id, stage_id, stage_attempt_id)
 """
 
 
-def task_records(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def _lines(spark: SparkSession, root: str, lines: DataFrame | None) -> DataFrame:
+    """Raw lines given by the caller (for example ``read_event_log_dir``), or the
+    ``run_log_lines`` table under ``root``."""
+    return lines if lines is not None else read_run_log_lines(spark, root)
+
+
+def task_records(
+    spark: SparkSession, root: str, output: str | None = None, lines: DataFrame | None = None
+) -> DataFrame:
     """One typed row per finished task attempt, written as a table and returned as written."""
     out = output or job_output(spark, "task_records", root)
-    records = run_log.task_records(read_run_log_lines(spark, root))
+    records = run_log.task_records(_lines(spark, root, lines))
     return sinks.write_and_read(spark, records, out)
 
 
-def run_log_bad_lines(spark: SparkSession, root: str) -> DataFrame:
+def run_log_bad_lines(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
     """Event-log lines that are not one complete JSON object (for example cut-off last lines)."""
-    return run_log.bad_lines(read_run_log_lines(spark, root))
+    return run_log.bad_lines(_lines(spark, root, lines))
 
 
-def run_log_summary(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def run_log_summary(
+    spark: SparkSession, root: str, output: str | None = None, lines: DataFrame | None = None
+) -> DataFrame:
     """Per application, stage and attempt: tasks, failures, run time, shuffle and spill.
 
     Lines that are not valid JSON are set aside in ``bad_lines`` under the output folder.
     """
     out = output or job_output(spark, "run_log_summary", root)
-    lines = read_run_log_lines(spark, root)
+    lines = _lines(spark, root, lines)
     sinks.write_parquet(run_log.bad_lines(lines), f"{out}/bad_lines")
     return run_log.stage_summary(run_log.task_records(lines))
 
 
-def application_runs(spark: SparkSession, root: str) -> DataFrame:
+def application_runs(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
     """One row per application with name, start, end, duration and whether it finished."""
-    return run_log.application_runs(read_run_log_lines(spark, root))
+    return run_log.application_runs(_lines(spark, root, lines))
 
 
-def stage_task_skew(spark: SparkSession, root: str) -> DataFrame:
+def stage_task_skew(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
     """Per stage attempt: longest and lower-median task run time and their ratio."""
-    return run_log.stage_task_skew(run_log.task_records(read_run_log_lines(spark, root)))
+    return run_log.stage_task_skew(run_log.task_records(_lines(spark, root, lines)))
 
 
-def stage_task_quantiles(spark: SparkSession, root: str) -> DataFrame:
+def stage_task_quantiles(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
     """Per stage attempt: min, approximate quartiles and max of task run time."""
-    return run_log.stage_task_quantiles(run_log.task_records(read_run_log_lines(spark, root)))
+    return run_log.stage_task_quantiles(run_log.task_records(_lines(spark, root, lines)))
 
 
-def failed_tasks(spark: SparkSession, root: str) -> DataFrame:
+def failed_tasks(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
     """Every failed task attempt, and whether the same task later succeeded."""
-    return run_log.failed_tasks(run_log.task_records(read_run_log_lines(spark, root)))
+    return run_log.failed_tasks(run_log.task_records(_lines(spark, root, lines)))
 
 
-def executor_load(spark: SparkSession, root: str) -> DataFrame:
+def executor_load(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
     """Per application and executor: tasks, failures, run time, spill and shuffle bytes."""
-    return run_log.executor_load(run_log.task_records(read_run_log_lines(spark, root)))
+    return run_log.executor_load(run_log.task_records(_lines(spark, root, lines)))
 
 
-def slowest_tasks(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+def slowest_tasks(spark: SparkSession, root: str, k: int = 20, lines: DataFrame | None = None) -> DataFrame:
     """The 20 longest-running task attempts across all logs."""
-    return run_log.slowest_tasks(run_log.task_records(read_run_log_lines(spark, root)), k)
+    return run_log.slowest_tasks(run_log.task_records(_lines(spark, root, lines)), k)
 
 
-def stage_retries(spark: SparkSession, root: str) -> DataFrame:
+def stage_retries(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
     """Attempts of stages that ran more than once, with tasks, failures and completion."""
-    return run_log.stage_retries(read_run_log_lines(spark, root))
+    return run_log.stage_retries(_lines(spark, root, lines))
