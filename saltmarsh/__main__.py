@@ -45,6 +45,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument(
         "--event-logs", action="store_true", help="ROOT is a Spark event-log folder (for the event-log jobs)"
     )
+    parser.add_argument(
+        "--sales-csv", action="store_true", help="ROOT is a folder of daily sales CSV files (for the sales jobs)"
+    )
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
@@ -67,6 +70,12 @@ def main(argv: list[str] | None = None) -> int:
         from saltmarsh.sources.run_logs import read_event_log_dir
 
         kwargs["lines"] = read_event_log_dir(spark, args.root)
+    if args.sales_csv:
+        if "raw" not in params:
+            parser.error(f"{args.job} does not read sales files")
+        from saltmarsh.sources.sales_files import read_sales_csv
+
+        kwargs["raw"] = read_sales_csv(spark, args.root)
     result = fn(spark, args.root, **kwargs)
     if args.show > 0:
         result.show(args.show, truncate=False)

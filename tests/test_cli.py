@@ -33,3 +33,15 @@ def test_event_log_jobs_read_a_log_folder(spark, capsys, tmp_path):
     assert main(["run_log_summary", str(folder), "--event-logs", "--output", str(tmp_path / "out")]) == 0
     out = capsys.readouterr().out
     assert "local-1700000000000" in out and "12" in out
+
+
+def test_sales_jobs_read_a_csv_folder(spark, capsys, tmp_path):
+    folder = tmp_path / "daily"
+    folder.mkdir()
+    # A made-up daily sales file with one bad line.
+    (folder / "orders_2026-03-01_000.csv").write_text("order_id,customer_id,amount,country\n1,2,3.50,us\n2,2,x,US\n")
+    assert main(["sales_file_report", str(folder), "--sales-csv"]) == 0
+    out = capsys.readouterr().out
+    assert "orders_2026-03-01_000.csv" in out
+    assert main(["revenue_by_country", str(folder), "--sales-csv"]) == 0
+    assert "3.50" in capsys.readouterr().out
