@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from saltmarsh.runtime import scratch_path
 
+# Texts that a task holds as Python objects at once.
+STEP_ROWS = 1000
 # One run of the six ASCII white-space characters.
 ASCII_SPACES = r"[\x20\x09-\x0D]+"
 
@@ -51,10 +53,12 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
-        for batch in batches:
-            made = work(batch.column(text).to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(c) if c in rest else made[c] for c in names], names=names
-            )
+        for whole in batches:
+            for start in range(0, whole.num_rows, STEP_ROWS):
+                batch = whole.slice(start, STEP_ROWS)
+                made = work(batch.column(text).to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(c) if c in rest else made[c] for c in names], names=names
+                )
 
     return df.select(*rest, text).mapInArrow(run, schema)
