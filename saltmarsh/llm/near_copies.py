@@ -9,10 +9,11 @@ Jaccard similarity of their sets is at least 0.75. Equal sets are merged first.
    the posterior probability that it reaches the threshold falls under ``MISS``.
 3. Survivors are confirmed on the full shingle sets, the most promising pair of each document
    first. Pairs whose documents are connected by then need no test.
-4. Members of a bucket that are still in different components are tried against each other.
+4. In buckets whose members are still in different components, those outside the largest one are
+   compared with all members, many at a time.
 
-So a bucket of near copies costs about one test per member, not one per pair, and no bucket is
-cut. A similarity of exactly 0.75 shares no bucket with probability 0.0002, and less above it.
+So most members of a bucket of near copies cost a few tests, not one for each other member, and no
+bucket is cut. A similarity of exactly 0.75 shares no bucket with probability 0.0002, and less above it.
 """
 
 from __future__ import annotations
@@ -29,12 +30,14 @@ from pyspark.sql import functions as F
 
 from saltmarsh.llm.common import map_texts, saved
 from saltmarsh.llm.components import connected_components
+from saltmarsh.runtime import session_conf
 
 SHINGLE_WORDS = 5
 THRESHOLD = (75, 100)
 BANDS, BAND_ROWS = 32, 5
 CHECK_VALUES, CHECK_BATCH = 64, 16
 MISS = 1e-5
+GROUP_TEXTS = 128
 # Odd multipliers that make a shingle's hash depend on the order of its words.
 _PLACE = np.random.default_rng(5).integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _VALUES = BANDS * BAND_ROWS + CHECK_VALUES
@@ -139,7 +142,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     sides = [texts.select(F.col("node").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"]
-    return pairs.select("a", "b").join(sides[0], "a").join(sides[1], "b").mapInArrow(run, "a long, b long")
+    # Spread the pairs before the joins, which may ship the texts to where the pairs are.
+    pairs = pairs.select("a", "b").repartition("a", "b")
+    return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(run, "a long, b long")
 
 
 def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -150,22 +155,54 @@ def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.filter(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select(*pairs.columns)
 
 
-def _mixed_bucket_pairs(crowded: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs within a bucket whose nodes are in different components.
+def _bucket_links(crowded: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """Confirmed links between members of one bucket that are in different components so far.
 
-    The members outside a bucket's largest component are paired with all of its members, so a
-    bucket that is one component makes no pair.
+    A bucket that is one component needs no test. In the others, the members outside the largest
+    component are compared with all members, over the full shingle sets. Members of all buckets
+    with the same largest component are compared once, in groups of about ``GROUP_TEXTS``.
     """
-    placed = saved(
-        crowded.join(labels, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component")),
-        "placed",
-    )
+    placed = crowded.join(labels, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    placed = saved(placed, "placed")
     parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
     main = parts.groupBy("bucket").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("parts"))
-    mixed = placed.join(main.filter("parts > 1"), "bucket")
-    outside = mixed.filter("component != main").select("bucket", F.col("node").alias("x"), F.col("component").alias("cx"))
-    pairs = outside.join(mixed, "bucket").filter("cx != component AND (component = main OR x < node)")
-    return pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
+    mixed = placed.join(main.filter("parts > 1"), "bucket").select("main", "node", (F.col("component") == F.col("main")).alias("inside")).distinct()
+    groups = mixed.groupBy("main").agg(F.ceil(F.count("*") / GROUP_TEXTS).alias("groups"))
+    listed = mixed.join(groups, "main").join(texts, "node").groupBy("main", "inside", F.pmod(F.xxhash64("node"), "groups").alias("group"))
+    listed = saved(listed.agg(F.collect_list(F.struct("node", "text")).alias("members")), "bucket-groups")
+    outside = listed.filter("NOT inside").select("main", F.col("group").alias("own_group"), F.col("members").alias("own"))
+    compared = outside.join(listed, "main").filter("inside OR own_group <= group")
+    compared = compared.repartition("main", "own_group", "inside", "group").select("own", "members")
+
+    def run(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                own, members = (batch.column(c)[i].as_py() for c in ("own", "members"))
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in _linked(own, members)], names=["a", "b"])
+
+    return compared.mapInArrow(run, "a long, b long")
+
+
+def _linked(own: list[dict], members: list[dict]) -> tuple[list[int], list[int]]:
+    """Nodes of ``own`` and ``members`` whose shingle sets reach the threshold."""
+    sets = [shingle_hashes(m["text"]) for m in members]
+    sizes = np.array([len(s) for s in sets])
+    every, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    left, right = [], []
+    for node in own:
+        shingles = shingle_hashes(node["text"])
+        place = np.minimum(np.searchsorted(shingles, every), len(shingles) - 1)
+        both = np.bincount(owner[shingles[place] == every], minlength=len(sets))
+        near = np.flatnonzero(THRESHOLD[1] * both >= THRESHOLD[0] * (len(shingles) + sizes - both))
+        left += [node["node"]] * len(near)
+        right += [members[i]["node"] for i in near]
+    return left, right
+
+
+def _saved_links(links: DataFrame) -> DataFrame:
+    """Write confirmed links. Their inputs are small but take long, so tasks aren't merged by size."""
+    with session_conf(links.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        return saved(links, "links")
 
 
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -206,12 +243,11 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     texts = saved(rows.filter("node IS NOT NULL").join(involved, "node", "left_semi"), "bucket-texts")
     ends = open_pairs.select(F.col("b").alias("end"), "a", "b", "matches").unionByName(open_pairs.select(F.col("a").alias("end"), "a", "b", "matches"))
     best = ends.groupBy("end").agg(F.max(F.struct("matches", "a", "b")).alias("pair")).select("pair.a", "pair.b").distinct()
-    links = saved(_confirmed(best, texts), "links")
+    links = _saved_links(_confirmed(best, texts))
     labels = connected_components(links)
-    links = links.unionByName(saved(_confirmed(_apart(open_pairs.join(best, ["a", "b"], "left_anti"), labels), texts), "links"))
+    links = links.unionByName(_saved_links(_confirmed(_apart(open_pairs.join(best, ["a", "b"], "left_anti"), labels), texts)))
     labels = connected_components(links)
-    rest = _promising(_mixed_bucket_pairs(crowded, labels).join(tried, ["a", "b"], "left_anti"), nodes)
-    links = links.unionByName(saved(_confirmed(rest, texts), "links"))
+    links = links.unionByName(_saved_links(_bucket_links(crowded, labels, texts)))
 
     labels = connected_components(links.unionByName(copies))
     found = features.select("node", "n_shingles").join(labels, "node", "left")
