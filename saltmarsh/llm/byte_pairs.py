@@ -19,6 +19,7 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from saltmarsh.llm.common import map_texts, saved
 
@@ -115,10 +116,15 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", chunk_chars: int =
 def decode(rows: DataFrame, ranks: bytes, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the bytes that the token ids stand for; NULL ids give no bytes."""
     shipped = rows.sparkSession.sparkContext.broadcast(ranks)
+    rows = rows.drop("decoded")
 
-    def make():
+    def run(batches):
         tokens = encoding(shipped.value)
-        table = [tokens.decode_single_token_bytes(i) for i in range(tokens.n_vocab)]
-        return lambda lists: {"decoded": pa.array([b"".join(map(table.__getitem__, ids or ())) for ids in lists], pa.binary())}
-
-    return map_texts(rows.withColumn("_ids", F.col(ids)), make, "decoded binary", "_ids")
+        table = np.array([tokens.decode_single_token_bytes(i) for i in range(tokens.n_vocab)], dtype=object)
+        for batch in batches:
+            # Ids are read as arrays: as Python numbers they would take more time than their encoding.
+            lists = (x.values for x in batch.column(ids))
+            texts = [b"" if x is None else b"".join(table[x.to_numpy()]) for x in lists]
+            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+
+    return rows.mapInArrow(run, T.StructType([*rows.schema, T.StructField("decoded", T.BinaryType())]))
