@@ -86,6 +86,7 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
@@ -113,21 +114,16 @@ def parse_lines(
 
     ``events`` pre-filters lines by a substring test on the event names, so lines of other
     events skip JSON parsing; ``fields`` names the top-level fields to parse besides
-    ``Event``. A line is valid when it parses without error and is one JSON object
-    (trimmed text starts with ``{`` and ends with ``}``).
+    ``Event``. A line is valid when it is exactly one JSON object.
     """
     line = F.col("line")
     if events:
         lines = lines.where(_mentions(line, events))
-    ev = F.from_json(line, event_schema(*fields), _JSON_OPTIONS)
-    text = F.trim(line)
-    valid = (
-        F.col("ev").isNotNull()
-        & F.col(f"ev.{CORRUPT}").isNull()
-        & text.startswith("{")
-        & text.endswith("}")
-    )
-    return lines.withColumn("ev", ev).withColumn("valid", F.coalesce(valid, F.lit(False)))
+    # As the only element of an array, a line is valid if it is one object with nothing around it.
+    alone = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<struct<Event: string>>", _STRICT_JSON)
+    valid = F.coalesce((F.size(alone) == 1) & alone[0].isNotNull(), F.lit(False))
+    # Fields are parsed apart: one of an unexpected type is NULL and leaves the line valid.
+    return lines.withColumn("ev", F.from_json(line, event_schema(*fields), _JSON_OPTIONS)).withColumn("valid", valid)
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:

@@ -211,3 +211,19 @@ def test_lower_median_against_brute_force(spark):
         r = got[stage]
         assert (r.tasks, r.max_run_ms) == (len(values), values[-1])
         assert r.median_run_ms == values[math.ceil(len(values) / 2) - 1]
+
+
+@pytest.mark.parametrize(
+    ("line", "valid"),
+    [('{"Event":"x"}', True), (' {"Event":"x","a":[{}]} ', True), ("{}", True), ('{"Event":"x"}{"Event":"y"}', False), ('{"Event":"x"},{"Event":"y"}', False),
+     ('{"Event":"x"}}', False), ('{"Event":"x"} tail}', False), ("{'Event':'x'}", False), ('{"Event":"x","a":NaN}', False), ('{"Event":"x"', False), ("[1]", False), ("7", False), ("", False)],
+)
+def test_a_valid_line_is_exactly_one_object(spark, line, valid):
+    lines = spark.createDataFrame([("app", 1, line)], RAW)
+    assert run_log.bad_lines(lines).count() == int(not valid)
+
+
+def test_a_field_of_another_type_is_null(spark):
+    line = task_end(0, 0, 0, 0, 10).replace('"Stage ID": 0', '"Stage ID": "x"')
+    row = run_log.task_records(spark.createDataFrame([("app", 1, line)], RAW)).first()
+    assert row is not None and row.stage_id is None
