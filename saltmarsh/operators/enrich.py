@@ -81,6 +81,7 @@ def enrich_lineitems(
     broadcast_dims: bool = True,
     order_filter: Column | None = None,
     hot_customers: DataFrame | None = None,
+    salts: int = 8,
 ) -> DataFrame:
     """Join lines to orders, buyers, nations and regions and add ``order_year``.
 
@@ -91,7 +92,7 @@ def enrich_lineitems(
     """
     lines, orders = tables["lines"], tables["orders"]
     customers, nations, regions = tables["customers"], tables["nations"], tables["regions"]
-    dim = order_dimension(orders, customers, nations, regions, broadcast_dims, hot_customers)
+    dim = order_dimension(orders, customers, nations, regions, broadcast_dims, hot_customers, salts)
     if order_filter is not None:
         dim = dim.where(order_filter)
     columns = [

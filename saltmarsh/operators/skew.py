@@ -113,12 +113,23 @@ def inject_skew(
     return out if copy_col else out.drop(copy_name)
 
 
+def number_copies(df: DataFrame, name: str = "copy_number") -> DataFrame:
+    """The same rows with a number from 1 that tells exact copies of a row apart.
+
+    Copies are counted where they meet and expanded again, so the numbers don't depend on how
+    the input is split into tasks, and hash draws over them are independent.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    return counted.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))).alias(name))
+
+
 def sample_rows(df: DataFrame, fraction: float, seed: int, id_cols: Sequence[str] | None = None) -> DataFrame:
     """A repeatable Bernoulli sample without replacement.
 
     Each row is kept when a hash of ``seed`` and its ``id_cols`` (default: all columns)
     falls below ``fraction``, so the same seed keeps the same rows however the input is
-    split into tasks. Exact copies of a row hash alike and are kept or dropped together.
+    split into tasks. Exact copies hash alike; ``number_copies`` before
+    tells them apart.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must be within [0, 1]")

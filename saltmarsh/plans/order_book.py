@@ -94,7 +94,7 @@ def salted_enrich_lineitems(
     """
     tables = load_order_book(spark, root)
     hot = diagnostics.heavy_hitters(tables["orders"], "o_custkey", threshold).select(F.col("o_custkey").alias("key"))
-    return enrich.enrich_lineitems(tables, broadcast_dims=True, hot_customers=hot)
+    return enrich.enrich_lineitems(tables, broadcast_dims=True, hot_customers=hot, salts=salts)
 
 
 ORDERS_WITH_YEAR_SQL = """

@@ -39,7 +39,7 @@ BASE_COLUMNS = (
     "revenue",
 )
 # Columns that identify a row of the skewed set, for repeatable salts.
-SALT_ID = ("l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_extendedprice", "l_discount", "r_name", "copy_index")
+SALT_ID = ("l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_extendedprice", "l_discount", "r_name", "copy_index", "repeat")
 
 
 def year_lines(spark: SparkSession, root: str, year: int = YEAR) -> DataFrame:
@@ -61,9 +61,14 @@ def skewed_set(spark: SparkSession, root: str, copy_col: str | None = None) -> D
     )
 
 
+def numbered_set(spark: SparkSession, root: str) -> DataFrame:
+    """The skewed set with ``copy_index`` and ``repeat``, which tell all equal rows apart."""
+    return skew.number_copies(skewed_set(spark, root, copy_col="copy_index"), "repeat")
+
+
 def salted_set(spark: SparkSession, root: str, n: int, seed: int = 0) -> DataFrame:
-    """The skewed set with a repeatable salt in ``0..n-1`` per row (copies told apart)."""
-    return salting.add_salt(skewed_set(spark, root, copy_col="copy_index"), n, seed, SALT_ID)
+    """The skewed set with a repeatable salt in ``0..n-1``, drawn for each row and each copy."""
+    return salting.add_salt(numbered_set(spark, root), n, seed, SALT_ID).drop("repeat")
 
 
 # --- the pieces of the skewed set ---------------------------------------------------------
@@ -137,6 +142,13 @@ FROM skewed GROUP BY r_name, order_year
 SALTED_FINAL_SUM_SQL = REVENUE_BY_REGION_YEAR_SQL
 
 
+SALTED_LINE_SUM_SQL = ENRICHED_LINES_SQL + """
+SELECT r_name, order_year, COUNT(*) AS line_count,
+       CAST(SUM(CAST(l_extendedprice * (1 - l_discount) AS DECIMAL(32,4))) AS DECIMAL(38,4)) AS total_revenue
+FROM fact GROUP BY r_name, order_year
+"""
+
+
 def filter_hot_key(spark: SparkSession, root: str) -> DataFrame:
     """Enriched 1996 lines whose region is ASIA."""
     return skew.filter_hot_key(year_lines(spark, root), "r_name", HOT_KEY).select(
@@ -200,7 +212,8 @@ def sample_cold_keys(spark: SparkSession, root: str, fraction: float = 0.01, see
     """A repeatable 1% sample of the cold 1996 lines (the alternative to the first 50)."""
     cold = skew.filter_cold_keys(year_lines(spark, root), "r_name", HOT_KEY)
     ids = ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_extendedprice", "l_discount", "r_name"]
-    return skew.sample_rows(cold, fraction, seed, ids).select(
+    columns = list(dict.fromkeys([*ids, "order_year"]))
+    return skew.sample_rows(skew.number_copies(cold.select(*columns)), fraction, seed, [*ids, "copy_number"]).select(
         "l_orderkey", "l_linenumber", "l_partkey", "r_name", "order_year", "l_extendedprice", "l_discount"
     )
 
@@ -251,10 +264,18 @@ def salted_final_sum(spark: SparkSession, root: str, n: int = 6, seed: int = 0)
 
 
 def salted_line_sum(spark: SparkSession, root: str, n: int = 6, seed: int = 0) -> DataFrame:
-    """The same two-stage total with a salt drawn for every enriched line (line-level join)."""
+    """Rows and revenue per region and year in two stages, with a salt drawn for every line.
+
+    Even one huge order, or many copies of a line, is spread over all salts before anything is
+    summed. The totals equal the unsalted ones for any salts.
+    """
     fact = revenue.with_line_revenue(enrich.enrich_lineitems(load_order_book(spark, root)))
-    ids = ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_extendedprice", "l_discount", "o_custkey"]
-    return salting.two_stage_sum(fact, ["r_name", "order_year"], n, seed, ids)
+    ids = ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "o_custkey", "r_name", "order_year", "revenue"]
+    salted = salting.add_salt(skew.number_copies(fact.select(*ids)), n, seed, [*ids, "copy_number"])
+    partial = salted.groupBy("r_name", "order_year", "salt").agg(F.count(F.lit(1)).alias("line_count"), F.sum("revenue").alias("revenue"))
+    return partial.groupBy("r_name", "order_year").agg(
+        F.sum("line_count").alias("line_count"), F.sum("revenue").cast("decimal(38,4)").alias("total_revenue")
+    )
 
 
 def salted_revenue_job(
@@ -269,13 +290,13 @@ def salted_revenue_job(
     """
     out = output or job_output(spark, "salted_revenue", root)
     shared_dir(spark)
-    salted = salted_set(spark, root, n, seed).checkpoint()
-    partials = salting.partial_sum(salted, ["r_name", "order_year"], ["salt"])
-    totals = salting.final_sum(partials, ["r_name", "order_year"])
     with session_conf(
         spark,
         {"spark.sql.shuffle.partitions": str(n), "spark.sql.adaptive.coalescePartitions.enabled": "false"},
     ):
+        salted = salted_set(spark, root, n, seed).checkpoint()
+        partials = salting.partial_sum(salted, ["r_name", "order_year"], ["salt"])
+        totals = salting.final_sum(partials, ["r_name", "order_year"])
         before = diagnostics.partition_distribution(salted).select(
             F.lit("input rows per partition").alias("histogram"), "partition_id", "row_count"
         )
@@ -351,7 +372,7 @@ def salt_count_search(
     """
     shared_dir(spark)
     # Built once (checkpointed to the shared folder); every round reads it.
-    rows = skewed_set(spark, root, copy_col="copy_index").checkpoint()
+    rows = numbered_set(spark, root).checkpoint()
     largest = rows.groupBy("r_name").count().agg(F.max("count")).first()[0] or 0
     tried: list[tuple] = []
     low = 1

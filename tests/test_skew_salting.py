@@ -141,7 +141,7 @@ def test_repartition_places_each_key_in_one_partition(spark, sf01):
 
 
 def test_placement_search_matches_real_repartition(spark, sf01):
-    rows = jobs.skewed_set(spark, sf01, copy_col="copy_index")
+    rows = jobs.numbered_set(spark, sf01)
     placed = salting.placement_by_salt_count(rows, "r_name", [20], 20, 0, jobs.SALT_ID)
     predicted = {r.partition_id: r.row_count for r in placed.collect()}
     real = diagnostics.partition_distribution(jobs.repartition_by_salted_key(spark, sf01, 20))
@@ -211,7 +211,7 @@ def test_salted_revenue_by_part_spreads_the_hot_key(spark, sf01, odd):
         (jobs.skewed_revenue_job, jobs.SKEWED_REVENUE_JOB_SQL),
         (jobs.salted_revenue_job, jobs.SALTED_REVENUE_JOB_SQL),
         (jobs.salted_final_sum, jobs.SALTED_FINAL_SUM_SQL),
-        (jobs.salted_line_sum, jobs.SALTED_FINAL_SUM_SQL),
+        (jobs.salted_line_sum, jobs.SALTED_LINE_SUM_SQL),
     ],
 )
 def test_skew_jobs_match_sql_on_odd_rows(spark, odd, job, sql):
@@ -288,3 +288,16 @@ def test_salted_group_totals_equal_plain_totals(spark, sf01):
     salted = salting.salted_group_totals(lines, "l_partkey", hot, 8, measures, id_cols=["l_orderkey", "l_linenumber"])
     plain = lines.groupBy("l_partkey").agg(F.count(F.lit(1)).alias("n"), F.sum(line_revenue()).alias("rev"))
     assert sorted(tuple(r) for r in salted.collect()) == sorted(tuple(r) for r in plain.collect())
+
+
+def test_copies_of_a_row_are_drawn_independently(spark):
+    """Made-up copies of one row: about the right share is sampled and all salts occur, under any split."""
+    from saltmarsh.operators.salting import add_salt
+    from saltmarsh.operators.skew import number_copies, sample_rows
+
+    seen = []
+    for parts in (1, 7):
+        copies = number_copies(spark.range(2000).selectExpr("1 AS a", "'x' AS b").repartition(parts))
+        assert 900 < sample_rows(copies, 0.5, 3).count() < 1100
+        seen.append(sorted(tuple(r) for r in add_salt(copies, 6).groupBy("salt").count().collect()))
+    assert seen[0] == seen[1] and len(seen[0]) == 6
