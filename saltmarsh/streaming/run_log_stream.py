@@ -1,28 +1,27 @@
 """The per-stage event-log summary, kept current while logs are still being written.
 
 New chunks of raw event-log lines (``app_id``, ``line_no``, ``line``) land as Parquet
-files; lines of one application arrive in line order, lines of different applications
-interleave. For every micro-batch ``N`` a Structured Streaming query:
+files, in any order. For every micro-batch ``N`` a Structured Streaming query:
 
-1. drops lines already seen: copies within the batch, and lines at or below their
-   application's highest line number seen by earlier batches (``marks``; with lines
-   arriving in order, only a repeated line can be there),
+1. drops lines already seen: copies within the batch, and lines whose number lies in a
+   range that earlier batches recorded in ``seen``; a late line lies in none and counts,
 2. sets aside the remaining lines that are not valid JSON in ``bad_lines/batch_id=N``,
 3. writes the task-end records to ``records/batch_id=N``, their per-stage partial sums to
-   ``partials/batch_id=N`` and each application's highest line number to
-   ``marks/batch_id=N`` (dynamic partition overwrite),
-4. rebuilds ``summary`` from ``partials``.
+   ``partials/batch_id=N`` and the ranges of line numbers to ``seen/batch_id=N`` (dynamic
+   partition overwrite).
+
+``read_summary`` adds up the partial sums, so no table is ever replaced under its readers.
 
 Exactly once. The checkpoint records which files each batch read; a batch re-run after a
 failure overwrites its own ``batch_id`` partitions and compares only against earlier
-batches, so a restart at any point gives the same final summary. Nothing read back grows
-with the log itself: ``marks`` holds one row per application and batch.
+batches, so a restart at any point gives the same final summary. Lines that arrive about in
+order make few ranges, so what is read back stays far smaller than the log.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,11 +29,13 @@ from saltmarsh.operators import run_log
 from saltmarsh.sources.run_logs import RAW_LINE_SCHEMA
 
 SUM_COLUMNS = ("tasks", "failed_tasks", "run_time_ms", "disk_bytes_spilled", "shuffle_records_read", "shuffle_bytes_written")
+# Ranges of seen lines end at multiples of this, so a long log spreads over many tasks.
+BLOCK_LINES = 100_000
 
 
 def _paths(work_dir: str) -> dict[str, str]:
     w = work_dir.rstrip("/")
-    return {name: f"{w}/{name}" for name in ("checkpoint", "bad_lines", "records", "partials", "marks", "summary")}
+    return {name: f"{w}/{name}" for name in ("checkpoint", "bad_lines", "records", "partials", "seen")}
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -54,39 +55,43 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
         return None
 
 
-def new_lines(batch: DataFrame, marks: DataFrame | None) -> DataFrame:
-    """Lines of ``batch`` not seen before: one copy of each (app_id, line_no), above the
-    application's highest earlier line number in ``marks`` (``app_id``, ``line_no``)."""
+def line_ranges(lines: DataFrame) -> DataFrame:
+    """Runs of consecutive line numbers: ``app_id, block, first_line, last_line``.
+
+    ``lines`` holds each (app_id, line_no) once.
+    """
+    blocks = lines.select("app_id", "line_no", F.floor(F.col("line_no") / BLOCK_LINES).alias("block"))
+    place = F.row_number().over(Window.partitionBy("app_id", "block").orderBy("line_no"))
+    runs = blocks.withColumn("run", F.col("line_no") - place).groupBy("app_id", "block", "run")
+    return runs.agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")).drop("run")
+
+
+def new_lines(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """One copy of each (app_id, line_no) of ``batch`` that lies in no range of ``seen``."""
     lines = batch.dropDuplicates(["app_id", "line_no"])
-    if marks is None:
+    if seen is None:
         return lines
-    high = marks.groupBy("app_id").agg(F.max("line_no").alias("__seen"))
-    fresh = lines.join(high, "app_id", "left")
-    return fresh.where(F.col("__seen").isNull() | (F.col("line_no") > F.col("__seen"))).drop("__seen")
+    ranges = seen.select(F.col("app_id").alias("__app"), "block", "first_line", "last_line")
+    inside = (
+        F.col("app_id").eqNullSafe(F.col("__app"))
+        & (F.floor(F.col("line_no") / BLOCK_LINES) == F.col("block"))
+        & F.col("line_no").between(F.col("first_line"), F.col("last_line"))
+    )
+    return lines.join(ranges, inside, "left_anti")
 
 
 def _process_batch(paths: dict[str, str]):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        lines = new_lines(batch, _earlier(spark, paths["marks"], batch_id)).persist()
+        lines = new_lines(batch, _earlier(batch.sparkSession, paths["seen"], batch_id)).persist()
         try:
             _write_batch(run_log.bad_lines(lines), paths["bad_lines"], batch_id)
             records = run_log.task_records(lines, dedupe=False).persist()
             _write_batch(records, paths["records"], batch_id)
             _write_batch(run_log.stage_summary(records), paths["partials"], batch_id)
             records.unpersist()
-            marks = lines.groupBy("app_id").agg(F.max("line_no").alias("line_no"))
-            _write_batch(marks, paths["marks"], batch_id)
+            _write_batch(line_ranges(lines), paths["seen"], batch_id)
         finally:
             lines.unpersist()
-        try:
-            partials = spark.read.parquet(paths["partials"])
-        except AnalysisException:
-            return
-        summary = partials.groupBy(*run_log.STAGE_KEYS).agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in SUM_COLUMNS]
-        )
-        summary.write.mode("overwrite").parquet(paths["summary"])
 
     return handle
 
@@ -122,6 +127,7 @@ def read_summary(spark: SparkSession, work_dir: str) -> DataFrame:
     """The current per-stage summary of a stream working under ``work_dir`` (empty before
     any task-end record has arrived)."""
     try:
-        return spark.read.parquet(_paths(work_dir)["summary"])
+        partials = spark.read.parquet(_paths(work_dir)["partials"])
     except AnalysisException:
         return spark.createDataFrame([], SUMMARY_SCHEMA)
+    return partials.groupBy(*run_log.STAGE_KEYS).agg(*[F.sum(c).cast("bigint").alias(c) for c in SUM_COLUMNS])

@@ -87,3 +87,31 @@ def test_sales_stream_reads_csv_files_across_restarts(spark, tmp_path):
     assert got == {"US": Decimal("15.00"), "FR": Decimal("2.00")}
     bad = [(r.source_file, r.line_no, r.reason) for r in sales_stream.read_quarantine(spark, work).collect()]
     assert bad == [("orders_2026-01-01_000.csv", 3, "bad_amount")]
+
+
+def test_a_corrected_file_replaces_all_of_its_earlier_version(spark, tmp_path):
+    work = str(tmp_path / "work")
+    handle = sales_stream._process_batch(sales_stream._paths(work))
+    # Made-up sales files: their header, then lines.
+    header = "order_id,customer_id,amount,country\n"
+    versions = [
+        [("a.csv", header + "1,1,5,US\n"), ("b.csv", header + "2,1,bad,US\n"), ("c.csv", header + "3,1,7,DE\n")],
+        [("a.csv", header + "1,1,bad,US\n"), ("b.csv", header + "2,1,6,US\n"), ("c.csv", header)],
+        [("b.csv", header)],
+    ]
+    expected = [({"US": 5, "DE": 7}, ["b.csv"]), ({"US": 6}, ["a.csv"]), ({}, ["a.csv"])]
+    for batch_id, (files, (totals, bad)) in enumerate(zip(versions, expected)):
+        handle(spark.createDataFrame(files, "source_file string, value string"), batch_id)
+        assert {r.country: r.total_revenue for r in sales_stream.read_totals(spark, work).collect()} == totals
+        assert [r.source_file for r in sales_stream.read_quarantine(spark, work).collect()] == bad
+
+
+def test_late_log_lines_count_and_copies_do_not(spark, tmp_path):
+    work = str(tmp_path / "work")
+    rows, schema = made_up_log(), RAW_LINE_SCHEMA.simpleString()
+    handle = run_log_stream._process_batch(run_log_stream._paths(work))
+    for batch_id, part in enumerate([rows[1::2], rows[::2], rows]):
+        handle(spark.createDataFrame(part, schema), batch_id)
+    expected = run_log.stage_summary(run_log.task_records(spark.createDataFrame(rows, schema)))
+    got = run_log_stream.read_summary(spark, work)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
