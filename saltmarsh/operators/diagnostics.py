@@ -219,3 +219,14 @@ def heavy_hitters(df: DataFrame, key: str, threshold: float = 0.01, capacity: in
     return est.where(F.col("est_count") >= F.lit(threshold) * F.col("__rows")).select(
         key, "est_count", (F.col("est_count") / F.col("__rows")).alias("est_share")
     )
+
+
+def hot_keys(df: DataFrame, key: str, threshold: float = 0.01, capacity: int = 2000) -> DataFrame:
+    """Keys holding at least ``threshold`` of all rows (column ``key``), few enough to broadcast.
+
+    The sketch's estimates are at most 1 / (capacity + 1) of the rows too high, so with twice
+    that as the lowest threshold no more than ``capacity + 1`` keys come out.
+    """
+    if threshold * (capacity + 1) < 2:
+        raise ValueError(f"a threshold of {threshold} needs more than {capacity} counters")
+    return heavy_hitters(df, key, threshold, capacity).select(key)

@@ -14,6 +14,8 @@ shuffle.
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +29,7 @@ APP_START = "SparkListenerApplicationStart"
 APP_END = "SparkListenerApplicationEnd"
 
 CORRUPT = "_corrupt_record"
+HOUR_MS = 3_600_000
 
 # Declared schema of the event fields the reports read. Names are the event-log JSON keys.
 EVENT_SCHEMA = T.StructType(
@@ -259,12 +262,15 @@ def failed_tasks(records: DataFrame) -> DataFrame:
     """Failed task attempts, with ``recovered`` when the same task index later succeeded.
 
     ``recovered`` is true when the same (app_id, stage_id, task_index) has a record with
-    Failed false in any stage attempt; the window groups the few attempts of one task.
+    Failed false in any stage attempt. Failures are few, so successes are first reduced to
+    those of tasks that failed.
     """
-    task = Window.partitionBy("app_id", "stage_id", "task_index")
-    ok = F.max(F.when(F.col("failed") == F.lit(False), 1).otherwise(0)).over(task) > 0
-    flagged = records.withColumn("recovered", ok)
-    return flagged.where(F.col("failed")).select(
+    task = ("app_id", "stage_id", "task_index")
+    failed = records.where(F.col("failed"))
+    succeeded = records.where(~F.col("failed")).select(*[F.col(c).alias(f"__{c}") for c in task])
+    same = functools.reduce(operator.and_, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in task])
+    recovered = succeeded.join(failed.select(*task), same, "left_semi").distinct().withColumn("__ok", F.lit(True))
+    return failed.join(recovered, same, "left").withColumn("recovered", F.col("__ok").isNotNull()).select(
         "app_id",
         "line_no",
         "stage_id",
@@ -359,3 +365,37 @@ def stage_retries(lines: DataFrame) -> DataFrame:
         .where(F.col("attempts") >= 2)
         .select(*STAGE_KEYS, "tasks", "failed_tasks", "completed")
     )
+
+
+def worker_load_by_hour(lines: DataFrame) -> DataFrame:
+    """Per host and hour: summed task time, most tasks at once and the number of applications.
+
+    A task runs from its launch up to, not including, its finish, and is cut at full hours. Tasks
+    without host, launch or finish, or that finish no later than they launch, are left out.
+    """
+    parsed = parse_lines(lines, [TASK_END], ("Task Info",))
+    tasks = parsed.where(F.col("valid") & (_field("Event") == TASK_END)).select(
+        "app_id",
+        "line_no",
+        _field("Task Info", "Host").alias("host"),
+        _field("Task Info", "Launch Time").alias("start"),
+        _field("Task Info", "Finish Time").alias("end"),
+    )
+    tasks = tasks.dropDuplicates(["app_id", "line_no"]).where("host IS NOT NULL AND start < end")
+    hours = F.expr(f"explode(sequence(start - pmod(start, {HOUR_MS}), end - 1, {HOUR_MS}L))")
+    parts = tasks.withColumn("hour_start_ms", hours).select(
+        "app_id",
+        "host",
+        "hour_start_ms",
+        F.greatest("start", "hour_start_ms").alias("start"),
+        F.least("end", F.col("hour_start_ms") + HOUR_MS).alias("end"),
+    )
+    key = ["host", "hour_start_ms"]
+    totals = parts.groupBy(*key, "app_id").agg(F.sum(F.col("end") - F.col("start")).alias("busy_ms"))
+    totals = totals.groupBy(*key).agg(F.sum("busy_ms").alias("busy_ms"), F.count("app_id").alias("applications"))
+    # Tasks that start less tasks that end, per millisecond; their running sum is what runs then.
+    changes = parts.select(*key, F.expr("stack(2, start, 1L, end, -1L) AS (at, change)"))
+    changes = changes.groupBy(*key, "at").agg(F.sum("change").alias("change"))
+    running = F.sum("change").over(Window.partitionBy(*key).orderBy("at"))
+    peaks = changes.withColumn("running", running).groupBy(*key).agg(F.max("running").alias("peak_tasks"))
+    return totals.join(peaks, key).select(*key, "busy_ms", "peak_tasks", "applications")

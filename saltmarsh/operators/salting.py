@@ -101,8 +101,9 @@ def hot_key_partials(
     task while a hot key is reduced by up to ``n`` tasks.
     """
     cols = list(id_cols) if id_cols else list(df.columns)
-    flags = F.broadcast(hot_keys.select(key).distinct().withColumn("__hot", F.lit(True)))
-    flagged = df.join(flags, on=key, how="left")
+    flags = F.broadcast(hot_keys.select(F.col(key).alias("__key")).distinct().withColumn("__hot", F.lit(True)))
+    # Null-safe: rows without a key are one group too, and it may be a hot one.
+    flagged = df.join(flags, F.col(key).eqNullSafe(F.col("__key")), "left")
     salt = F.when(F.col("__hot"), uniform_int(n, seed, *cols)).otherwise(F.lit(0))
     per_row = flagged.select(key, salt.alias("salt"), *[expr.alias(out) for out, expr in measures.items()])
     return per_row.groupBy(key, "salt").agg(*[F.sum(out).alias(out) for out in measures])

@@ -100,16 +100,13 @@ def inject_skew(
     ``copy_col``, a 0-based copy number is added (0 for cold and relabelled rows) so that
     repeated hot rows can be told apart, for example when salting.
     """
-    hot = replicate_rows(filter_hot_key(df, key, hot_value), multiplier, copy_col or "__copy")
-    cold = first_rows(filter_cold_keys(df, key, hot_value), cold_rows, order)
-    relabelled = relabel_key(first_rows(cold, min(relabel_rows, cold_rows), order), key, new_key)
     copy_name = copy_col or "__copy"
-    zero = F.lit(0)
-    out = union_all(
-        cold.withColumn(copy_name, zero),
-        hot,
-        relabelled.withColumn(copy_name, zero),
-    )
+    hot = replicate_rows(filter_hot_key(df, key, hot_value), multiplier, copy_name)
+    # The cold rows are found once; the first of them come out a second time, under the new key.
+    cold = with_position(first_rows(filter_cold_keys(df, key, hot_value), cold_rows, order), order, "__position")
+    keys = F.when(F.col("__position") <= relabel_rows, F.array(F.col(key), F.lit(new_key))).otherwise(F.array(F.col(key)))
+    cold = cold.withColumn("__key", F.explode(keys)).withColumn(key, F.col("__key")).drop("__key", "__position")
+    out = union_all(cold.withColumn(copy_name, F.lit(0)), hot)
     return out if copy_col else out.drop(copy_name)
 
 

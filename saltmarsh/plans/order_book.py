@@ -93,7 +93,7 @@ def salted_enrich_lineitems(
     orders are spread over ``salts`` join tasks. Same rows as ``enrich_lineitems``.
     """
     tables = load_order_book(spark, root)
-    hot = diagnostics.heavy_hitters(tables["orders"], "o_custkey", threshold).select(F.col("o_custkey").alias("key"))
+    hot = diagnostics.hot_keys(tables["orders"], "o_custkey", threshold).withColumnRenamed("o_custkey", "key")
     return enrich.enrich_lineitems(tables, broadcast_dims=True, hot_customers=hot, salts=salts)
 
 

@@ -189,3 +189,28 @@ def slowest_tasks(spark: SparkSession, root: str, k: int = 20, lines: DataFrame
 def stage_retries(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
     """Attempts of stages that ran more than once, with tasks, failures and completion."""
     return run_log.stage_retries(_lines(spark, root, lines))
+
+
+WORKER_LOAD_BY_HOUR_SQL = """
+WITH d AS (SELECT DISTINCT app_id, line_no, line FROM run_log_lines WHERE json_valid(line)),
+t AS (
+  SELECT app_id, line->'Task Info'->>'Host' AS host, CAST(line->'Task Info'->>'Launch Time' AS BIGINT) AS s,
+         CAST(line->'Task Info'->>'Finish Time' AS BIGINT) AS e
+  FROM d WHERE line->>'Event' = 'SparkListenerTaskEnd'
+),
+p AS (
+  SELECT app_id, host, h * 3600000 AS hour_start_ms, greatest(s, h * 3600000) AS s, least(e, (h + 1) * 3600000) AS e
+  FROM (SELECT *, unnest(range(s // 3600000, (e - 1) // 3600000 + 1)) AS h FROM t WHERE host IS NOT NULL AND s < e)
+),
+c AS (SELECT a.host, a.hour_start_ms, a.s, COUNT(*) AS n FROM (SELECT DISTINCT host, hour_start_ms, s FROM p) a
+      JOIN p b ON a.host = b.host AND a.hour_start_ms = b.hour_start_ms AND b.s <= a.s AND a.s < b.e GROUP BY ALL)
+SELECT host, hour_start_ms, CAST(SUM(e - p.s) AS BIGINT) AS busy_ms,
+       (SELECT MAX(n) FROM c WHERE c.host = p.host AND c.hour_start_ms = p.hour_start_ms) AS peak_tasks,
+       COUNT(DISTINCT app_id) AS applications
+FROM p GROUP BY host, hour_start_ms
+"""
+
+
+def worker_load_by_hour(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
+    """How busy each worker machine was in every hour, over all applications."""
+    return run_log.worker_load_by_hour(_lines(spark, root, lines))

@@ -437,7 +437,7 @@ def part_partials(
 ) -> DataFrame:
     """Stage one of ``salted_revenue_by_part``: lines and revenue per (product, salt)."""
     lines = read_table(spark, root, ORDER_BOOK.lines)
-    hot = diagnostics.heavy_hitters(lines, "l_partkey", threshold).select("l_partkey")
+    hot = diagnostics.hot_keys(lines, "l_partkey", threshold)
     measures = {"line_count": F.lit(1).cast("bigint"), "total_revenue": line_revenue()}
     return salting.hot_key_partials(lines, "l_partkey", hot, n, measures, seed, PART_LINE_ID)
 
