@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saltmarsh.functions.draws import uniform_int
+from saltmarsh.functions.draws import bucket_salt, salt_bucket
 
 
 def add_salt(
@@ -32,7 +32,7 @@ def add_salt(
     salts however the input is partitioned.
     """
     cols = list(id_cols) if id_cols else list(df.columns)
-    return df.withColumn(name, uniform_int(n, seed, *cols))
+    return df.withColumn(name, bucket_salt(salt_bucket(seed, *cols), n))
 
 
 def with_salted_key(df: DataFrame, key: str = "r_name", salt: str = "salt", name: str = "salted_region") -> DataFrame:
@@ -104,7 +104,7 @@ def hot_key_partials(
     flags = F.broadcast(hot_keys.select(F.col(key).alias("__key")).distinct().withColumn("__hot", F.lit(True)))
     # Null-safe: rows without a key are one group too, and it may be a hot one.
     flagged = df.join(flags, F.col(key).eqNullSafe(F.col("__key")), "left")
-    salt = F.when(F.col("__hot"), uniform_int(n, seed, *cols)).otherwise(F.lit(0))
+    salt = F.when(F.col("__hot"), bucket_salt(salt_bucket(seed, *cols), n)).otherwise(F.lit(0))
     per_row = flagged.select(key, salt.alias("salt"), *[expr.alias(out) for out, expr in measures.items()])
     return per_row.groupBy(key, "salt").agg(*[F.sum(out).alias(out) for out in measures])
 
@@ -126,6 +126,23 @@ def salted_group_totals(
     return stage1.groupBy(key).agg(*[F.sum(out).alias(out) for out in measures])
 
 
+def bucket_counts(df: DataFrame, key: str, seed: int = 0, id_cols: Sequence[str] | None = None) -> DataFrame:
+    """Rows per ``key`` and salt bucket: all that the placement of salted rows depends on."""
+    bucket = salt_bucket(seed, *(id_cols or df.columns)).alias("bucket")
+    return df.select(key, bucket).groupBy(key, "bucket").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def placement_of_buckets(counts: DataFrame, key: str, salt_counts: Sequence[int], partitions: int) -> DataFrame:
+    """``placement_by_salt_count`` from the ``bucket_counts`` of the rows."""
+    tried = counts.withColumn("num_salts", F.explode(F.array(*[F.lit(int(c)) for c in salt_counts])))
+    # Sum per salt first, so the salted key is built and hashed once per group.
+    per_salt = tried.groupBy("num_salts", key, bucket_salt(F.col("bucket"), F.col("num_salts")).alias("salt"))
+    salted = F.concat_ws("_", F.col(key), F.col("salt").cast("string"))
+    partition = F.pmod(F.hash(salted), F.lit(partitions)).cast("int").alias("partition_id")
+    placed = per_salt.agg(F.sum("row_count").alias("rows")).select("num_salts", partition, "rows")
+    return placed.groupBy("num_salts", "partition_id").agg(F.sum("rows").alias("row_count"))
+
+
 def placement_by_salt_count(
     df: DataFrame,
     key: str,
@@ -137,26 +154,10 @@ def placement_by_salt_count(
     """Rows per partition if the rows were salted with each of ``salt_counts`` salts and
     hash-partitioned on the salted key into ``partitions`` partitions.
 
-    Computed in one pass: each row is expanded once per candidate count and reduced at once
-    by the map-side partial aggregate to counts per (count, key, salt); each such group is
-    placed with ``pmod(hash(salted_key), partitions)``, the placement
-    ``repartition(partitions, salted_key)`` uses. Output: ``num_salts``,
-    ``partition_id``, ``row_count`` (empty partitions absent).
+    The placement is the one that ``repartition(partitions, salted_key)`` gives. Output:
+    ``num_salts``, ``partition_id``, ``row_count`` (empty partitions absent).
     """
-    cols = list(id_cols) if id_cols else list(df.columns)
-    counts = F.array(*[F.lit(int(c)) for c in salt_counts])
-    row_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    expanded = df.select(F.col(key), row_hash.alias("__hash")).withColumn("num_salts", F.explode(counts))
-    # Placement depends only on (key, salt): count rows per (count, key, salt) first, so the
-    # salted key is built and hashed once per group instead of once per row and count.
-    per_salt = expanded.groupBy("num_salts", key, F.pmod(F.col("__hash"), F.col("num_salts")).alias("__salt")).agg(
-        F.count(F.lit(1)).alias("__rows")
-    )
-    salted = F.concat_ws("_", F.col(key), F.col("__salt").cast("string"))
-    placed = per_salt.select(
-        "num_salts", F.pmod(F.hash(salted), F.lit(partitions)).cast("int").alias("partition_id"), "__rows"
-    )
-    return placed.groupBy("num_salts", "partition_id").agg(F.sum("__rows").alias("row_count"))
+    return placement_of_buckets(bucket_counts(df, key, seed, id_cols), key, salt_counts, partitions)
 
 
 def salted_join(
@@ -184,7 +185,7 @@ def salted_join(
     rflag = flags.withColumnRenamed("key", "__rkey").withColumnRenamed("__hot", "__rhot")
     lsalted = (
         left.join(lflag, left[left_key] == lflag["__lkey"], "left")
-        .withColumn("__lsalt", F.when(F.col("__lhot"), uniform_int(n, seed, *ids)).otherwise(F.lit(0)))
+        .withColumn("__lsalt", F.when(F.col("__lhot"), bucket_salt(salt_bucket(seed, *ids), n)).otherwise(F.lit(0)))
         .drop("__lkey", "__lhot")
     )
     copies = F.when(F.col("__rhot"), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))

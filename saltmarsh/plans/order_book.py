@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltmarsh.operators import diagnostics, enrich, revenue
-from saltmarsh.runtime import output_path
+from saltmarsh.runtime import DEFAULT_BROADCAST_ROWS, output_path, rows_within
 from saltmarsh.sources import sinks
 from saltmarsh.sources.order_book import (
     ORDER_BOOK,
@@ -78,9 +78,17 @@ def enrich_lineitems(spark: SparkSession, root: str) -> DataFrame:
     return enrich.enrich_lineitems(load_order_book(spark, root), broadcast_dims=False)
 
 
+def _with_broadcast_dimensions(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``tables`` with nations and regions marked for broadcast; an error if either is too large."""
+    roles = ("nations", "regions")
+    if not all(rows_within([tables[r] for r in roles], DEFAULT_BROADCAST_ROWS)):
+        raise ValueError(f"nations or regions have more than {DEFAULT_BROADCAST_ROWS} rows, too many to broadcast")
+    return tables | {r: F.broadcast(tables[r]) for r in roles}
+
+
 def enrich_lineitems_broadcast(spark: SparkSession, root: str) -> DataFrame:
-    """The enriched fact with nations and regions broadcast to every task (after a size check)."""
-    return enrich.enrich_lineitems(load_order_book(spark, root), broadcast_dims=True)
+    """The enriched fact with nations and regions, at most 100,000 rows each, broadcast to every task."""
+    return enrich.enrich_lineitems(_with_broadcast_dimensions(load_order_book(spark, root)), broadcast_dims=False)
 
 
 def salted_enrich_lineitems(
@@ -178,7 +186,7 @@ def region_revenue_job(spark: SparkSession, root: str, output: str | None = None
     """Read the five tables, broadcast nations and regions, total revenue per region and
     year, write it as Parquet (replacing earlier output) and return the written table."""
     out = output or job_output(spark, "region_revenue", root)
-    totals = revenue.region_year_totals(load_order_book(spark, root), broadcast_dims=True)
+    totals = revenue.region_year_totals(_with_broadcast_dimensions(load_order_book(spark, root)), broadcast_dims=False)
     return sinks.write_and_read(spark, totals.select("r_name", "order_year", "total_revenue"), out)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saltmarsh.functions.draws import SALT_BITS
 from saltmarsh.functions.money import line_revenue
 from saltmarsh.operators import diagnostics, enrich, revenue, salting, skew
 from saltmarsh.plans.order_book import ENRICHED_LINES_SQL, REVENUE_BY_REGION_YEAR_SQL, job_output, lines_of_year
@@ -354,47 +355,32 @@ def salting_balance_report(
     ).orderBy("partition_id")
 
 
-SEARCH_ROUNDS = (64, 256, 1024, 4096, 16384)
-
-
-def salt_count_search(
-    spark: SparkSession, root: str, partitions: int = 20, seed: int = 0, rounds: tuple[int, ...] = SEARCH_ROUNDS
-) -> DataFrame:
+def salt_count_search(spark: SparkSession, root: str, partitions: int = 20, seed: int = 0) -> DataFrame:
     """Smallest salt count that brings the largest of ``partitions`` partitions of the
     skewed set within twice the mean, found by trying increasing counts.
 
-    Counts are tried in widening rounds (1..64, then up to 256, 1024, ...), each round one
-    pass over the skewed set that places every row for every count in the round. The
-    search stops at the first round with a balanced count, or once counts exceed the
-    largest key's row count (more salts cannot split it further). Output: one row per count
-    tried, with its largest and mean partition size, ``balanced`` and ``chosen`` (the
-    smallest balanced count).
+    The rows are read once, to count them per region and salt bucket (written to the shared
+    folder). Counts are then tried on that small table in widening rounds (1..64, then up to
+    256, 1024, ...) until one is balanced or a salt would hold less than a bucket. With fewer
+    rows than half the partitions no count can balance, and only the first round is tried.
+    Output: one row per count tried, with its largest and mean partition size, ``balanced`` and
+    ``chosen`` (the smallest balanced count).
     """
     shared_dir(spark)
-    # Built once (checkpointed to the shared folder); every round reads it.
-    rows = numbered_set(spark, root).checkpoint()
-    largest = rows.groupBy("r_name").count().agg(F.max("count")).first()[0] or 0
+    counts = salting.bucket_counts(numbered_set(spark, root), "r_name", seed, SALT_ID).checkpoint()
+    total = counts.agg(F.sum("row_count")).first()[0] or 0
     tried: list[tuple] = []
-    low = 1
-    for high in rounds:
-        placed = salting.placement_by_salt_count(rows, "r_name", list(range(low, high + 1)), partitions, seed, SALT_ID)
-        per_n = placed.groupBy("num_salts").agg(
-            F.max("row_count").alias("max_partition_rows"),
-            (F.sum("row_count") / F.lit(partitions)).alias("mean_partition_rows"),
-        )
-        found = [
-            (int(r.num_salts), int(r.max_partition_rows), float(r.mean_partition_rows),
-             r.max_partition_rows <= 2 * r.mean_partition_rows)
-            for r in per_n.collect()
-        ]
-        tried.extend(found)
-        if any(f[3] for f in found) or high >= largest:
+    low, high = 1, 64
+    while low <= 1 << SALT_BITS:
+        placed = salting.placement_of_buckets(counts, "r_name", range(low, high + 1), partitions)
+        for n, largest in placed.groupBy("num_salts").agg(F.max("row_count")).collect():
+            tried.append((n, largest, total / partitions, largest * partitions <= 2 * total))
+        if any(t[3] for t in tried) or 2 * total < partitions:
             break
-        low = high + 1
-    best = min((f[0] for f in tried if f[3]), default=None)
+        low, high = high + 1, high * 4
+    best = min((t[0] for t in tried if t[3]), default=None)
     schema = "num_salts int, max_partition_rows bigint, mean_partition_rows double, balanced boolean, chosen boolean"
-    out = spark.createDataFrame([(*f, f[0] == best) for f in tried], schema)
-    return out.orderBy("num_salts")
+    return spark.createDataFrame([(*t, t[0] == best) for t in tried], schema).orderBy("num_salts")
 
 
 # --- heavy keys -------------------------------------------------------------------------

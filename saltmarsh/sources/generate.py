@@ -166,16 +166,13 @@ def retail_price(partkey: Column) -> Column:
 
 
 def part_supplier(partkey: Column, i: Column, suppliers: int) -> Column:
-    """The i-th (0..3) supplier of a part, as the TPC-H partsupp key rule gives it.
+    """The i-th (0..3) supplier of a part: the four lie a quarter of all suppliers apart.
 
-    The rule's step (a quarter of the suppliers plus ``(partkey - 1) / suppliers``, at most
-    19 more) keeps a part's four suppliers distinct once there are a few hundred suppliers;
-    below that the step is a plain quarter, which keeps them distinct too.
+    The first moves on by one more each time the parts have gone through all suppliers, so parts
+    that share one supplier don't share all four.
     """
-    step = F.lit(suppliers // SUPPLIERS_PER_PART)
-    if suppliers >= 400:
-        step = step + F.floor((partkey - 1) / F.lit(suppliers))
-    return (F.pmod(partkey + i * step, F.lit(suppliers)) + 1).cast("bigint")
+    first = partkey + F.floor((partkey - 1) / F.lit(suppliers))
+    return (F.pmod(first + i * F.lit(suppliers // SUPPLIERS_PER_PART), F.lit(suppliers)) + 1).cast("bigint")
 
 
 def tpch_tables(spark: SparkSession, scale: float, seed: int = 0) -> dict[str, DataFrame]:
