@@ -12,9 +12,9 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from saltmarsh.plans import generate, order_book, run_logs, sales, skew
+from saltmarsh.plans import generate, order_book, order_reports, run_logs, sales, skew
 
-MODULES = (order_book, skew, sales, run_logs, generate)
+MODULES = (order_book, order_reports, skew, sales, run_logs, generate)
 
 
 def jobs() -> dict:

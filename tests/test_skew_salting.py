@@ -301,3 +301,10 @@ def test_copies_of_a_row_are_drawn_independently(spark):
         assert 900 < sample_rows(copies, 0.5, 3).count() < 1100
         seen.append(sorted(tuple(r) for r in add_salt(copies, 6).groupBy("salt").count().collect()))
     assert seen[0] == seen[1] and len(seen[0]) == 6
+
+
+def test_rows_without_a_key_are_salted_when_they_are_hot(spark):
+    df = spark.range(1000).selectExpr("id", "CASE WHEN id < 50 THEN id END AS k")
+    hot = diagnostics.hot_keys(df, "k", 0.1)
+    partials = salting.hot_key_partials(df, "k", hot, 8, {"n": F.lit(1)}, id_cols=["id"]).where("k IS NULL").collect()
+    assert len(partials) == 8 and sum(r.n for r in partials) == 950
