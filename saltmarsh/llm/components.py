@@ -18,6 +18,18 @@ def _with_smallest(sides: DataFrame) -> DataFrame:
     return sides.join(low, "a")
 
 
+def _state(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first())
+
+
+def stars(labels: DataFrame) -> DataFrame:
+    """Links ``a, b`` that connect what ``labels`` found connected: each node with its component.
+
+    With these in place of the links behind ``labels``, new links take few further rounds.
+    """
+    return labels.filter("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of the undirected links ``a, b`` with the smallest node it reaches.
 
@@ -28,17 +40,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     are never gathered in a list, so a node may have any number of them.
     """
     current = saved(links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
-    while True:
+    last, state = None, _state(current)
+    while state != last:
         large = _with_smallest(_both_ways(current)).filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         small = _with_smallest(large)
         moved = small.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
             small.select("a", F.col("low").alias("b"))
         )
         current = saved(moved.filter("a != b").distinct(), "links")
-        last, state = state, current.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()[:]
-        if state == last:
-            break
+        last, state = state, _state(current)
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )

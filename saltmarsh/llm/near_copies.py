@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saltmarsh.llm.common import map_texts, saved
-from saltmarsh.llm.components import connected_components
+from saltmarsh.llm.components import connected_components, stars
 from saltmarsh.runtime import session_conf
 
 SHINGLE_WORDS = 5
@@ -245,11 +245,11 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     best = ends.groupBy("end").agg(F.max(F.struct("matches", "a", "b")).alias("pair")).select("pair.a", "pair.b").distinct()
     links = _saved_links(_confirmed(best, texts))
     labels = connected_components(links)
-    links = links.unionByName(_saved_links(_confirmed(_apart(open_pairs.join(best, ["a", "b"], "left_anti"), labels), texts)))
-    labels = connected_components(links)
-    links = links.unionByName(_saved_links(_bucket_links(crowded, labels, texts)))
+    more = _saved_links(_confirmed(_apart(open_pairs.join(best, ["a", "b"], "left_anti"), labels), texts))
+    labels = connected_components(stars(labels).unionByName(more))
+    more = _saved_links(_bucket_links(crowded, labels, texts))
 
-    labels = connected_components(links.unionByName(copies))
+    labels = connected_components(stars(labels).unionByName(more).unionByName(copies))
     found = features.select("node", "n_shingles").join(labels, "node", "left")
     component = F.coalesce("component", "node")
     return found.select(
