@@ -12,9 +12,9 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from saltmarsh.plans import generate, order_book, order_reports, run_logs, sales, skew
+from saltmarsh.plans import daily_sales, generate, order_book, order_reports, order_tables, run_history, run_logs, sales, skew
 
-MODULES = (order_book, order_reports, skew, sales, run_logs, generate)
+MODULES = (order_book, order_reports, order_tables, skew, sales, daily_sales, run_logs, run_history, generate)
 
 
 def jobs() -> dict:
