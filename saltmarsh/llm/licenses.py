@@ -1,7 +1,7 @@
 """Recognise licence texts by the digest of a canonical form.
 
 The canonical form has no case, punctuation or copyright lines, and one spelling for words that
-licences spell in several ways. Texts whose digests are equal are the same licence, however they
+licences spell in several ways; who may not be named in advertisements doesn't count. Texts whose digests are equal are the same licence, however they
 are wrapped and whoever holds the copyright, so one hash join finds them all.
 """
 
@@ -19,7 +19,15 @@ SPELLINGS = (
     ("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"), ("merchantibility", "merchantability"),
     ("favour", "favor"), ("organisation", "organization"), ("authoris", "authoriz"), ("whilst", "while"), ("https", "http"),
 )
-COPYRIGHT_LINE = r"^\W*(copyright|\(c\)|©|all rights reserved)(?!\w)(?!\s+(holder|notice|owner|law))"
+# Words that follow "copyright" or "(c)" where a sentence of a licence goes on in a new line.
+_GOES_ON = (
+    r"also|and|are|disclaimers?|doctrines|holders?|if|in|including|interests?|is|laws?|licen[cs]es?|like|lines?|more|notices?|of|on|or|owners?|ownership"
+    r"|patents?|permission|resulting|statements?|the (?:library|licen[cs]es|program|software|work)|then|those|to|treaty|under|you must|representations"
+)
+COPYRIGHT_LINE = rf"""^\W*(?:(?:copyright(?!\w|\s*[,;.)"”'’])|\(c\))(?!\W+(?:{_GOES_ON})\b)|©|all rights reserved(?!\w))"""
+# The clause that keeps the names of an organisation and its contributors out of advertisements.
+_NAMED = r"neither the names? of (?:\S+ ){1,30}?nor the names? of (?:its|their|other|any) contributors"
+_UNNAMED = "neither the name of the copyright holder nor the names of its contributors"
 
 
 def _line(line: Column) -> Column:
@@ -38,6 +46,7 @@ def _digests(text: Column) -> Column:
     whole = F.array_join(lines, " ")
     for one, other in SPELLINGS:
         whole = F.replace(whole, F.lit(one), F.lit(other))
+    whole = F.when(whole.contains("neither the name"), F.regexp_replace(whole, _NAMED, _UNNAMED)).otherwise(whole)
     entry = lambda form, is_whole: F.struct(F.unhex(F.sha2(form, 256)).alias("digest"), F.lit(is_whole).alias("whole"))
     return F.concat(F.array(entry(whole, True)), F.transform(lines, lambda line: entry(line, False)))
 

@@ -1,3 +1,7 @@
+import re
+import textwrap
+from importlib.resources import files
+
 from saltmarsh.llm.license_texts import LICENSE_TEXTS
 from saltmarsh.llm.licenses import find_licenses
 
@@ -16,6 +20,38 @@ def test_equal_forms_of_a_licence(spark):
     assert found(spark, rows) == [(1, "MIT", True, 0), (2, "MIT", True, 0)]
 
 
+def rewrapped(text, width):
+    """Paragraphs set anew; those with copyright lines stay as they are."""
+    parts = re.split(r"\n\s*\n", text)
+    keep = lambda p: re.search(r"(?i)\(c\) |copyright \[|©", p) and "(c) You" not in p
+    return "\n\n".join(p if keep(p) else textwrap.fill(" ".join(p.split()), width, break_long_words=False, break_on_hyphens=False) for p in parts)
+
+
+def test_whole_licences_however_wrapped(spark):
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in (files("saltmarsh.llm") / "license_files").iterdir()}
+    assert {"Apache-2.0", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"} <= set(texts)
+    cases = [(name, way) for name, text in sorted(texts.items()) for way in (text, *(rewrapped(text, w) for w in (30, 47, 61, 72, 100, 10_000)))]
+    cases += [(name, texts[name].split("END OF TERMS")[0]) for name in ("Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only")]
+    got = found(spark, [(i, text, "", 0) for i, (_, text) in enumerate(cases)])
+    assert sorted((i, name) for i, name, whole, _ in got if whole) == [(i, name) for i, (name, _) in enumerate(cases)]
+
+
+def test_usual_titles_and_holders(spark):
+    """Licences as projects ship them; the holders are made up."""
+    bsd = (files("saltmarsh.llm") / "license_files" / "BSD-3-Clause.txt").read_text("utf-8")
+    body = bsd[bsd.index("Redistribution"):].replace("REGENTS AND", "COPYRIGHT HOLDERS AND").replace("REGENTS OR", "COPYRIGHT OWNER OR")
+    two = re.sub(r"(?s)3\. Neither.*?permission\.\n", "", body)
+    isc = next(text for name, text in LICENSE_TEXTS if name == "ISC")
+    holder = "\n\nCopyright (c) 2019, Invented Works Ltd.\nAll rights reserved.\n\n"
+    rows = [
+        (1, "ISC License" + holder + isc, "", 0),
+        (2, "BSD 3-Clause License" + holder + body.replace("the University", "Invented Works Ltd."), "", 0),
+        (3, "BSD 2-Clause License" + holder + two, "", 0),
+        (4, holder + re.sub(r"(?m)^\d\.", "*", body).replace("the University", "the copyright holder"), "", 0),
+    ]
+    assert found(spark, rows) == [(1, "ISC", True, 0), (2, "BSD-3-Clause", True, 0), (3, "BSD-2-Clause", True, 0), (4, "BSD-3-Clause", True, 0)]
+
+
 def test_notices_in_lines(spark):
     rows = [(1, "some text\n * released under the MIT licence\nmore\nReleased under the MIT License.", "", 0), (2, "Licensed under CC BY 4.0", "", 0), (3, "We say: Released under the MIT License.", "", 0)]
     assert found(spark, rows) == [(1, "MIT", False, 2), (2, "CC-BY-4.0", True, 1)]
