@@ -17,12 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saltmarsh.llm.common import bounded_sample, map_texts, saved
+from saltmarsh.llm.common import bounded_sample, map_texts
 
 TERM_BITS = 22
 BEGINNINGS = (4, 5, 6)
 SAMPLE_ROWS = 20_000
-TERMS = 1024
 FACTORS = 8
 THRESHOLD = 0.3
 _WORD = re.compile(r"\w+")
@@ -50,37 +49,50 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
-def fit(rows: list[tuple[int, list[int]]], terms: np.ndarray, factors: int = FACTORS, epochs: int = 30, seed: int = 0) -> FactorizationMachine:
-    """Learn from ``(label, hashes of terms present)`` rows by AdaGrad on the log loss."""
-    place = {int(t): i for i, t in enumerate(terms)}
-    toxic = np.array([label for label, _ in rows], np.float32)
-    held = np.zeros((len(rows), len(terms)), np.uint8)
-    for i, (_, present) in enumerate(rows):
-        held[i, [place[t] for t in present]] = 1
-    share = (toxic.sum() + 0.01) / (len(rows) + 1)
+def fit(toxic: np.ndarray, terms: np.ndarray, sizes: np.ndarray, factors: int = FACTORS, epochs: int = 20, seed: int = 0) -> FactorizationMachine:
+    """Learn from rows with labels ``toxic``; ``terms`` joins the hashes of each, ``sizes`` many for a row.
+
+    Every term gets a weight and factors. Each weight has its own AdaGrad step and an L1 penalty of
+    about one row, which a term of a single row can't outweigh. The factors share one step: those
+    of terms that many rows support grow first, so pairs are found among any number of rare terms.
+    """
+    share = (toxic.sum() + 0.01) / (len(toxic) + 1)
+    bias = float(np.log(share / (1 - share)))
+    toxic, sizes = toxic[sizes > 0].astype(np.float32), sizes[sizes > 0]
+    seen = np.zeros(1 << TERM_BITS, bool)
+    seen[terms] = True
+    known = np.flatnonzero(seen).astype(np.int32)
+    places, ends = (np.cumsum(seen, dtype=np.int32) - 1)[terms], np.cumsum(sizes)
     draw = np.random.default_rng(seed)
-    bias, weights = float(np.log(share / (1 - share))), np.zeros(len(terms), np.float32)
-    v = draw.normal(0, 0.1, (len(terms), factors)).astype(np.float32)
-    sums = [1e-6, np.full_like(weights, 1e-6), np.full_like(v, 1e-6)]
-    for _ in range(epochs if len(terms) else 0):
-        order = draw.permutation(len(rows))
-        for batch in np.array_split(order, max(1, len(order) // 128)):
-            x = held[batch].astype(np.float32)
-            both = x @ v
-            z = bias + x @ weights + ((both**2).sum(axis=1) - (x @ v**2).sum(axis=1)) / 2
-            error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - toxic[batch]) / len(batch)
-            steps = (
-                error.sum(),
-                x.T @ error + 1e-5 * weights,
-                x.T @ (error[:, None] * both) - v * (x.T @ error)[:, None] + 1e-4 * v,
-            )
-            for total, step in zip(sums[1:], steps[1:]):
-                total += step**2
-            sums[0] += steps[0] ** 2
-            bias -= 0.3 * steps[0] / np.sqrt(sums[0])
-            weights -= 0.3 * steps[1] / np.sqrt(sums[1])
-            v -= 0.1 * steps[2] / np.sqrt(sums[2])
-    return FactorizationMachine(terms, float(bias), weights, v)
+    weights, v = np.zeros(len(known), np.float32), draw.normal(0, 0.01, (factors, len(known))).astype(np.float32)
+    batches, held = [], np.zeros(len(known), np.float32)
+    for rows in np.array_split(draw.permutation(len(toxic)), max(1, len(toxic) // 128)) if len(toxic) else ():
+        own, at = np.unique(np.concatenate([places[ends[i] - sizes[i] : ends[i]] for i in rows]), return_inverse=True)
+        held[own] += 1
+        batches.append((toxic[rows], own, at.astype(np.int32), sizes[rows]))
+    bias_total, v_total, totals = 1e-6, 1e-4, np.full_like(weights, 1e-6)
+    for _ in range(epochs):
+        for i in draw.permutation(len(batches)):
+            label, own, at, size = batches[i]
+            starts = np.cumsum(size) - size
+            by_row = lambda x: np.add.reduceat(x[at], starts)
+            by_term = lambda x: np.bincount(at, np.repeat(x, size), len(own)).astype(np.float32)
+            w, u = weights[own], v[:, own]
+            both = np.array([by_row(f) for f in u])
+            z = bias + by_row(w) + ((both**2).sum(axis=0) - by_row((u**2).sum(axis=0))) / 2
+            error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - label) / len(label)
+            step = by_term(error)
+            v_step = np.array([by_term(error * f) for f in both]) - u * step
+            bias_total += error.sum() ** 2
+            v_total += float((v_step**2).sum())
+            totals[own] += step**2
+            bias -= 0.3 * error.sum() / np.sqrt(bias_total)
+            v[:, own] = u * (1 - 1e-3) - 0.5 * v_step / np.sqrt(v_total)
+            rate = 0.3 / np.sqrt(totals[own])
+            w -= rate * step
+            # A term pays in its own batches for those that lack it.
+            weights[own] = np.sign(w) * np.maximum(np.abs(w) - rate * len(batches) / held[own] / len(toxic), 0)
+    return FactorizationMachine(known, float(bias), weights, np.ascontiguousarray(v.T))
 
 
 def _present():
@@ -107,23 +119,18 @@ def learn_toxicity(
     """Fit the model to at most ``sample_rows`` labelled documents, chosen by the hash of their id.
 
     A document with several labels counts as toxic if any says so; NULL ids and labels are
-    ignored. The ``TERMS`` terms that tell most between the two labels get weights. Without
-    labels every text scores near 0.
+    ignored. All terms of these documents are learned from. Without labels every text scores
+    near 0.
     """
     one = labels.filter(F.col(toxic).isNotNull() & F.col(doc_id).isNotNull())
     one = one.groupBy(F.col(doc_id).alias("labelled")).agg((F.max(toxic) > 0).cast("int").alias("label"))
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     rows = rows.join(F.broadcast(bounded_sample(one, "labelled", sample_rows)), F.col("id") == F.col("labelled"))
-    rows = saved(map_texts(rows.select("label", "text"), _present, "terms array<int>"), "labelled-terms")
-    total, positive = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    share = (positive + 0.01) / (total + 1)
-    counts = rows.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("hits"))
-    surprise = F.pow(F.col("hits") - F.col("n") * share, 2) / (F.col("n") * share * (1 - share) + 1)
-    chosen = [r.term for r in counts.orderBy(surprise.desc(), "term").limit(TERMS).collect()]
-    if not chosen:
-        return fit([(0, [])] * total, np.empty(0, np.int32))
-    used = rows.select("label", F.array_intersect("terms", F.lit(chosen).cast("array<int>")).alias("terms"))
-    return fit([(r.label, r.terms) for r in used.orderBy(F.xxhash64("label", "terms")).collect()], np.array(chosen))
+    rows = map_texts(rows.select("label", "text"), _present, "terms array<int>")
+    # The order of the rows decides the batches, so it must not depend on how they were read.
+    found = rows.withColumn("place", F.xxhash64("label", "terms")).toArrow().sort_by("place").combine_chunks()
+    terms = pa.concat_arrays(found["terms"].chunks) if found.num_rows else pa.array([], pa.list_(pa.int32()))
+    return fit(found["label"].to_numpy(), terms.flatten().to_numpy(), terms.value_lengths().to_numpy())
 
 
 def toxicity_scores(docs: DataFrame, model: FactorizationMachine, text: str = "text") -> DataFrame:
@@ -136,18 +143,19 @@ def toxicity_scores(docs: DataFrame, model: FactorizationMachine, text: str = "t
 
     def make():
         model = shipped.value
-        place = {int(t): i for i, t in enumerate(model.terms)}
+        place = np.full(1 << TERM_BITS, -1, np.int32)
+        place[model.terms] = np.arange(len(model.terms))
         known: dict[str, tuple[int, ...]] = {}
 
         def work(texts: list) -> dict[str, pa.Array]:
-            if len(known) > 500_000:
+            if len(known) > 200_000:
                 known.clear()
             scores = []
             for text in texts:
                 present: set[int] = set()
                 for word in set(_WORD.findall((text or "").lower())):
                     if (own := known.get(word)) is None:
-                        own = known[word] = tuple(place[t] for t in word_terms(word) if t in place)
+                        own = known[word] = tuple(int(p) for p in place[word_terms(word)] if p >= 0)
                     present.update(own)
                 scores.append(model.score(np.array(sorted(present), np.intp)))
             return {"score": pa.array(scores, pa.float64())}

@@ -9,13 +9,13 @@ from saltmarsh.llm.toxicity import learn_toxicity, toxicity_scores, without_toxi
 SCHEMA = "doc_id long, text string, score string, label int"
 
 
-def made_up(n, seed=1):
+def made_up(n, seed=1, others=60, length=20):
     """Invented texts: "grib" is bad only beside "tarns", and "vosk" only beside "ulmen"."""
     draw = random.Random(seed)
     docs, labels = [], []
     for i in range(n):
         insult, group = draw.choice(["grib", "vosk"]), draw.choice(["tarns", "ulmen"])
-        words = draw.choices([f"word{j}" for j in range(60)], k=20) + [insult, group]
+        words = draw.choices([f"word{j}" for j in range(others)], k=length) + [insult, group]
         draw.shuffle(words)
         docs.append((i, " ".join(words), None, 0))
         labels.append((i, int((insult, group) in {("grib", "tarns"), ("vosk", "ulmen")}), "n"))
@@ -31,6 +31,15 @@ def test_pairs_of_terms_are_learned(spark):
     assert right > 0.97
 
 
+def test_pairs_are_learned_among_many_terms(spark):
+    docs, labels = made_up(3000, others=20_000, length=60)
+    docs, labels = spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(labels, "doc_id long, toxic int, text string")
+    model = learn_toxicity(docs, labels.filter(fold("doc_id", 4) != 2))
+    held_out = toxicity_scores(docs.filter(fold("doc_id", 4) == 2), model).join(labels, "doc_id")
+    right = held_out.select(F.avg(((F.col("score") >= 0.5) == (F.col("toxic") == 1)).cast("int"))).first()[0]
+    assert right > 0.97
+
+
 def test_odd_rows(spark):
     docs, labels = made_up(400)
     docs += [(1000, None, "s", None), (1001, "", "s", None), (None, "grib tarns", "s", None), (1002, "x " * 50_000 + "grib tarns", "s", 1)] + docs[:1]
