@@ -16,6 +16,7 @@ from saltmarsh.llm.near_copies import near_copies
 from saltmarsh.llm.ngram_model import score_texts
 from saltmarsh.llm.secrets import find_secrets
 from saltmarsh.llm.toxicity import THRESHOLD, learn_toxicity, toxicity_scores
+from saltmarsh.plans.order_book import job_output
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -77,9 +78,10 @@ def secret_report(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document: ``doc_id, n_assign, n_access, n_hex, base_sha256, spans``.
 
     ``spans`` lists all findings as ``kind:start:end``; ``base_sha256`` digests those of the first
-    three kinds alone.
+    three kinds alone. A ledger in the output folder, one for each ``root``, lets later runs scan
+    only new texts.
     """
-    found = find_secrets(_table(spark, root, "documents"), path="doc_id")
+    found = find_secrets(_table(spark, root, "documents"), path="doc_id", ledger=job_output(spark, "secret_ledger", root))
     of = lambda *kinds: F.filter("spans", lambda s: s.kind.isin(*kinds))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     base = ("assign", "access", "hex")

@@ -38,6 +38,8 @@ RULES = (
     Rule("key_block", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
 )
 SPANS = "array<struct<kind: string, version: int, start: int, end: int>>"
+# Declared, so that a ledger whose first write was broken off reads as empty.
+LEDGER = f"digest binary, scanned array<string>, spans {SPANS}"
 
 
 def _spans(text: Column, rule: Rule) -> Column:
@@ -69,7 +71,7 @@ def scan_contents(files: DataFrame, ledger: str | None = None, rules: tuple[Rule
     rule versions that an entry covers. New entries are appended to the Parquet folder ``ledger``.
     """
     spark, labels = files.sparkSession, [_label(r) for r in rules]
-    known = spark.read.parquet(ledger) if ledger and _exists(spark, ledger) else None
+    known = spark.read.schema(LEDGER).parquet(ledger) if ledger and _exists(spark, ledger) else None
     if known is not None:
         done = known.select("digest", F.explode("scanned").alias("rule")).filter(F.col("rule").isin(labels)).distinct()
         complete = done.groupBy("digest").count().filter(F.col("count") == len(labels))
@@ -86,7 +88,7 @@ def scan_contents(files: DataFrame, ledger: str | None = None, rules: tuple[Rule
     if not ledger:
         return saved(fresh, "secret-ledger")
     fresh.write.mode("append").parquet(ledger)
-    return spark.read.parquet(ledger)
+    return spark.read.schema(LEDGER).parquet(ledger)
 
 
 def _exists(spark, path: str) -> bool:
