@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from saltmarsh.llm.common import map_texts, saved
+from saltmarsh.llm.common import map_arrow, map_texts, saved
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern of the rank files: what may not be merged across.
@@ -127,4 +127,4 @@ def decode(rows: DataFrame, ranks: bytes, ids: str = "ids") -> DataFrame:
             texts = [b"" if x is None else b"".join(table[x.to_numpy()]) for x in lists]
             yield batch.append_column("decoded", pa.array(texts, pa.binary()))
 
-    return rows.mapInArrow(run, T.StructType([*rows.schema, T.StructField("decoded", T.BinaryType())]))
+    return map_arrow(rows, run, T.StructType([*rows.schema, T.StructField("decoded", T.BinaryType())]))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from saltmarsh.runtime import scratch_path
 
@@ -27,6 +28,19 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_arrow(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType) -> DataFrame:
+    """``df.mapInArrow`` for columns of any name, which Spark can't pass when it holds a dot."""
+    names = df.columns
+    numbered = lambda n: [f"c{i}" for i in range(n)]
+
+    def renamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in run(b.rename_columns(names) for b in batches):
+            yield batch.rename_columns(numbered(batch.num_columns))
+
+    plain = T.StructType([T.StructField(n, f.dataType, f.nullable) for n, f in zip(numbered(len(schema)), schema)])
+    return df.toDF(*numbered(len(names))).mapInArrow(renamed, plain).toDF(*schema.names)
+
+
 def fold(key: Column | str, folds: int) -> Column:
     """Remainder of the CRC-32 of a key's text, which assigns rows to folds; NULL for a NULL key."""
     return F.crc32(F.col(key).cast("string") if isinstance(key, str) else key) % folds
@@ -46,7 +60,7 @@ def map_texts(
     arrays, one for each column that the DDL string ``added`` declares. ``text`` is dropped.
     """
     rest = [c for c in df.columns if c != text]
-    schema = df.select(*rest).schema
+    schema = df.drop(text).schema
     for field in df.sparkSession.createDataFrame([], added).schema:
         schema = schema.add(field)
     names = schema.names
@@ -61,4 +75,4 @@ def map_texts(
                     [batch.column(c) if c in rest else made[c] for c in names], names=names
                 )
 
-    return df.select(*rest, text).mapInArrow(run, schema)
+    return map_arrow(df, run, schema)

@@ -15,6 +15,7 @@ from saltmarsh.llm.licenses import find_licenses
 from saltmarsh.llm.near_copies import near_copies
 from saltmarsh.llm.ngram_model import score_texts
 from saltmarsh.llm.secrets import find_secrets
+from saltmarsh.llm.sentence_pieces import decode_pieces, encode_pieces, read_model
 from saltmarsh.llm.toxicity import THRESHOLD, learn_toxicity, toxicity_scores
 from saltmarsh.plans.order_book import job_output
 
@@ -74,6 +75,18 @@ def token_report(spark: SparkSession, root: str, ranks_file: str | None = None)
     )
 
 
+def piece_report(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
+    """SentencePiece token counts and digests: ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
+    model = read_model(model_file)
+    coded = decode_pieces(encode_pieces(_table(spark, root, "documents").select("doc_id", "text"), model), model)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def secret_report(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document: ``doc_id, n_assign, n_access, n_hex, base_sha256, spans``.
 
