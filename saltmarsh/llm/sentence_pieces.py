@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
@@ -25,8 +26,12 @@ from saltmarsh.llm.common import map_arrow, map_texts
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-# Words up to this length are remembered, up to so many of them a task.
-KNOWN_CHARS, KNOWN_WORDS = 40, 200_000
+# Ways to cut a text, finest first: after each run of letters or of other characters, after each word,
+# nowhere. Numerals such as a raised two are no letters to a vocabulary.
+LETTER, OTHER = r"[^\W\d_²³¹¼½¾]", r"[\W\d_²³¹¼½¾]"
+CUTS = (f"{SPACE}*{LETTER}+|{SPACE}*(?:(?!{SPACE}){OTHER})+|{SPACE}+", f"{SPACE}*[^{SPACE}]+|{SPACE}+", "(?s:.+)")
+# Parts up to this length are remembered, up to so many of them a worker.
+KNOWN_CHARS, KNOWN_PARTS = 40, 400_000
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -34,11 +39,31 @@ def read_model(path: str | None = None) -> bytes:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)).read_bytes()
 
 
+@functools.lru_cache(maxsize=1)
+def processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
+class Remembered(dict):
+    """Results of ``make`` for short texts; when there are too many, it starts anew."""
+
+    def __init__(self, make: Callable[[str], tuple[int, ...]]):
+        self.make = make
+
+    def __missing__(self, part: str) -> tuple[int, ...]:
+        made = self.make(part)
+        if len(part) <= KNOWN_CHARS:
+            if len(self) >= KNOWN_PARTS:
+                self.clear()
+            self[part] = made
+        return made
+
+
 class PieceEncoder:
     """Encodes by the merges of a BPE model with byte fallback and no user-defined pieces."""
 
     def __init__(self, model: bytes):
-        self.library = library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.library = library = processor(model)
         every = range(library.get_piece_size())
         self.bytes = [i for i in every if library.is_byte(i)]
         if len(self.bytes) != 256 or any(library.is_unused(i) for i in every):
@@ -48,14 +73,14 @@ class PieceEncoder:
         self.scores = {piece: library.get_score(i) for piece, i in self.ids.items()}
         self.matches = ahocorasick.Automaton()
         for piece in self.ids:
-            self.matches.add_word(piece, len(piece))
+            if len(piece) > 1:
+                self.matches.add_word(piece, len(piece) - 1)
         self.matches.make_automaton()
-        # Where no piece reaches from a word into the space after it, words are encoded one by one.
-        joined = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
-        self.words = re.compile("(?s).+" if joined else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-        self.fits = functools.lru_cache(maxsize=1_000_000)(self._fits)
+        # No pair is merged across a place that no piece reaches over, so the parts are encoded one by one.
+        self.parts = next(p for p in map(re.compile, CUTS) if all(len(p.findall(piece)) == 1 for piece in self.ids))
+        self.fits = functools.lru_cache(maxsize=KNOWN_PARTS)(self._fits)
         self.shorter = functools.lru_cache(maxsize=None)(self._shorter)
-        self.known: dict[str, list[int]] = {}
+        self.known = Remembered(self.part_ids)
 
     def merged(self, text: str) -> list[str]:
         """Merge the best pair, the leftmost of equal ones, until no pair makes a piece."""
@@ -74,41 +99,38 @@ class PieceEncoder:
         """Length of the longest piece that begins ``piece``; a single character always counts."""
         return next((n for n in range(len(piece) - 1, 1, -1) if piece[:n] in self.ids), min(1, len(piece) - 1))
 
-    def pieces(self, word: str) -> list[str]:
-        longest = [1] * len(word)
-        for last, size in self.matches.iter(word):
-            start = last + 1 - size
-            longest[start] = max(longest[start], size)
-        failed = bytearray(len(word) // 8 + 1)
-        found: list[str] = []
-        at, size = 0, longest[0] if word else 0
-        while at < len(word):
-            piece, end = word[at : at + size], at + size
-            if not failed[end >> 3] >> (end & 7) & 1 and (not found or self.fits(found[-1], piece)):
+    def pieces(self, part: str) -> list[str]:
+        longest = [1] * len(part)
+        longest.append(0)
+        for last, before in self.matches.iter(part):
+            longest[last - before] = before + 1  # matches that end later come later
+        failed = None
+        found, left, at, size, fits = [], "", 0, longest[0], self.fits
+        while size:
+            end = at + size
+            piece = part[at:end]
+            if not (failed and failed[end >> 3] >> (end & 7) & 1) and (not left or fits(left, piece)):
                 found.append(piece)
-                at, size = end, longest[end] if end < len(word) else 0
+                at, size, left = end, longest[end], piece
                 continue
             size = self.shorter(piece)
             while not size:
+                failed = failed or bytearray(len(part) // 8 + 1)
                 failed[at >> 3] |= 1 << (at & 7)
                 piece = found.pop()
-                at, size = at - len(piece), self.shorter(piece)
+                at, size, left = at - len(piece), self.shorter(piece), found[-1] if found else ""
         return found
 
-    def _word_ids(self, word: str) -> list[int]:
-        if (ids := self.known.get(word)) is None:
-            ids = []
-            for piece in self.pieces(word):
-                own = self.ids.get(piece)
-                ids += [own] if own is not None else [self.bytes[b] for b in piece.encode("utf-8")]
-            if len(word) <= KNOWN_CHARS:
-                if len(self.known) >= KNOWN_WORDS:
-                    self.known.clear()
-                self.known[word] = ids
-        return ids
+    def part_ids(self, part: str) -> tuple[int, ...]:
+        ids = []
+        for piece in self.pieces(part):
+            own = self.ids.get(piece)
+            ids += [own] if own is not None else [self.bytes[b] for b in piece.encode("utf-8")]
+        return tuple(ids)
 
     def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self._word_ids, self.words.findall(self.library.normalize(text)))))
+        parts = self.parts.findall(self.library.normalize(text))
+        return list(chain.from_iterable(map(self.known.__getitem__, parts)))
 
 
 @functools.lru_cache(maxsize=1)
@@ -137,9 +159,10 @@ def decode_pieces(rows: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
     rows = rows.drop("decoded")
 
     def run(batches):
-        decode = encoder(shipped.value).library.decode
+        decode = processor(shipped.value).decode
         for batch in batches:
-            texts = [decode(x or []) if x else "" for x in batch.column(ids).to_pylist()]
+            # One row at a time: as Python numbers, the ids of a whole batch would fill the worker.
+            texts = [decode(x.as_py() or []) or "" for x in batch.column(ids)]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
     return map_arrow(rows, run, T.StructType([*rows.schema, T.StructField("decoded", T.StringType())]))
