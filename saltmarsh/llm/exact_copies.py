@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saltmarsh.llm.common import ASCII_SPACES, saved
+from saltmarsh.runtime import bounded_broadcast
 
 SALTS = 32
 
@@ -77,14 +78,19 @@ def _flagged(found: DataFrame) -> DataFrame:
 def without_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row for each distinct text, all columns unchanged.
 
-    Follows ``exact_copies``; of rows that repeat the id and text that stays, one remains.
+    Follows ``exact_copies``; of rows that repeat the id and text that stays, one remains. Only ids and
+    digests of what goes are looked up, so the rows themselves move only if these are many.
     """
-    kept = exact_copies(docs, doc_id, text).filter("kept").select("doc_id", "digest").distinct()
+    found = saved(exact_copies(docs, doc_id, text).select("doc_id", "digest", "kept"), "exact-copies")
+    repeated = found.filter("kept").groupBy("doc_id", "digest").count().filter("count > 1").select("doc_id", "digest")
+    dropped = saved(found.filter("NOT kept").select("doc_id", "digest").distinct(), "exact-dropped")
     content = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), ASCII_SPACES, " ")
     # The whole row travels as one struct, so no column of docs can clash with the join's own.
     rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), sha256(content).alias("sha"))
-    return (
-        rows.join(kept, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("sha") == F.col("digest")), "left_semi")
-        .dropDuplicates(["id", "sha"])
-        .select("row.*")
-    )
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("sha") == F.col("digest"))
+    left = rows.join(bounded_broadcast(dropped), same, "left_anti")
+    repeated = saved(repeated, "exact-repeated")
+    if not repeated.isEmpty():
+        once = left.join(repeated, same, "left_semi").dropDuplicates(["id", "sha"])
+        left = left.join(repeated, same, "left_anti").unionByName(once)
+    return left.select("row.*")

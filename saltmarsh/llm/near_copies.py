@@ -30,14 +30,15 @@ from pyspark.sql import functions as F
 
 from saltmarsh.llm.common import map_texts, saved
 from saltmarsh.llm.components import connected_components, stars
-from saltmarsh.runtime import session_conf
+from saltmarsh.runtime import bounded_broadcast, session_conf
 
 SHINGLE_WORDS = 5
 THRESHOLD = (75, 100)
 BANDS, BAND_ROWS = 32, 5
 CHECK_VALUES, CHECK_BATCH = 64, 16
 MISS = 1e-5
-GROUP_TEXTS = 128
+# Texts, and characters, that one row of a group holds at once.
+GROUP_TEXTS, GROUP_CHARS = 128, 8_000_000
 # Odd multipliers that make a shingle's hash depend on the order of its words.
 _PLACE = np.random.default_rng(5).integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _VALUES = BANDS * BAND_ROWS + CHECK_VALUES
@@ -160,14 +161,17 @@ def _bucket_links(crowded: DataFrame, labels: DataFrame, texts: DataFrame) -> Da
 
     A bucket that is one component needs no test. In the others, the members outside the largest
     component are compared with all members, over the full shingle sets. Members of all buckets
-    with the same largest component are compared once, in groups of about ``GROUP_TEXTS``.
+    with the same largest component are compared once, in groups of about ``GROUP_TEXTS`` texts or
+    ``GROUP_CHARS`` characters, whichever is less.
     """
     placed = crowded.join(labels, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     placed = saved(placed, "placed")
     parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
     main = parts.groupBy("bucket").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("parts"))
     mixed = placed.join(main.filter("parts > 1"), "bucket").select("main", "node", (F.col("component") == F.col("main")).alias("inside")).distinct()
-    groups = mixed.groupBy("main").agg(F.ceil(F.count("*") / GROUP_TEXTS).alias("groups"))
+    sizes = texts.select("node", F.length("text").alias("chars"))
+    share = F.count("*") / GROUP_TEXTS + F.sum("chars") / GROUP_CHARS
+    groups = mixed.join(sizes, "node").groupBy("main").agg(F.ceil(share).alias("groups"))
     listed = mixed.join(groups, "main").join(texts, "node").groupBy("main", "inside", F.pmod(F.xxhash64("node"), "groups").alias("group"))
     listed = saved(listed.agg(F.collect_list(F.struct("node", "text")).alias("members")), "bucket-groups")
     outside = listed.filter("NOT inside").select("main", F.col("group").alias("own_group"), F.col("members").alias("own"))
@@ -259,6 +263,6 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 def without_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the documents that ``near_copies`` links to one with a smaller id."""
-    dropped = near_copies(docs, doc_id, text).filter("NOT kept").select(F.col("doc_id").alias("dropped")).distinct()
+    dropped = saved(near_copies(docs, doc_id, text).filter("NOT kept").select(F.col("doc_id").alias("dropped")).distinct(), "near-dropped")
     rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).cast("long").alias("id"))
-    return rows.join(dropped, F.col("id") == F.col("dropped"), "left_anti").select("row.*")
+    return rows.join(bounded_broadcast(dropped), F.col("id") == F.col("dropped"), "left_anti").select("row.*")

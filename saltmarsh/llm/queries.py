@@ -94,7 +94,7 @@ def secret_report(spark: SparkSession, root: str) -> DataFrame:
     three kinds alone. A ledger in the output folder, one for each ``root``, lets later runs scan
     only new texts.
     """
-    found = find_secrets(_table(spark, root, "documents"), path="doc_id", ledger=job_output(spark, "secret_ledger", root))
+    found = find_secrets(_table(spark, root, "documents"), path="doc_id", ledger=job_output(spark, "secret_matches", root))
     of = lambda *kinds: F.filter("spans", lambda s: s.kind.isin(*kinds))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     base = ("assign", "access", "hex")

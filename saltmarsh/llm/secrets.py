@@ -4,14 +4,16 @@ Contents are addressed by their SHA-256. A ledger, kept as Parquet, records whic
 scanned by which version of which rule and what was found. A scan takes only the pairs that the
 ledger lacks, appends them, and joins the findings back to every path that holds the content.
 
-A finding is a span ``kind, start, end`` in code points, the end exclusive.
+A finding is a span ``kind, start, end`` in code points, the end exclusive. The ledger lists the matches
+of a text with the gap before each and their own length; running sums over the rows of all matches turn
+them into places, so a text may hold any number of secrets.
 """
 
 from __future__ import annotations
 
 import dataclasses
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saltmarsh.llm.common import saved
@@ -38,26 +40,19 @@ RULES = (
     Rule("key_block", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
 )
 SPANS = "array<struct<kind: string, version: int, start: int, end: int>>"
+MATCHES = "array<struct<kind: string, version: int, place: int, gap: int, size: int, kept: boolean>>"
 # Declared, so that a ledger whose first write was broken off reads as empty.
-LEDGER = f"digest binary, scanned array<string>, spans {SPANS}"
+LEDGER = f"digest binary, scanned array<string>, matches {MATCHES}"
 
 
-def _spans(text: Column, rule: Rule) -> Column:
-    """The spans of one rule: what lies between the matches gives their places."""
+def _matches(text: Column, rule: Rule) -> Column:
+    """The matches of one rule, in order, each with the number of characters since the one before."""
     found = F.regexp_extract_all(text, F.lit(f"({rule.pattern})"), F.lit(1))
     secret = F.regexp_extract_all(text, F.lit(f"({rule.pattern})"), F.lit(rule.group + 1)) if rule.group else found
     lengths = [F.transform(c, F.length) for c in (F.split(text, rule.pattern, -1), found, secret)]
     matches = F.slice(F.arrays_zip(*(x.alias(n) for x, n in zip(lengths, ("gap", "size", "own")))), F.lit(1), F.size(found))
-    none = F.array().cast(SPANS)
-
-    def walk(done: Column, match: Column) -> Column:
-        start, end = done.at + match.gap, done.at + match.gap + match.size
-        span = F.struct(F.lit(rule.kind).alias("kind"), F.lit(rule.version).alias("version"), start.alias("start"), end.alias("end"))
-        spans = F.when(match.own >= rule.least, F.concat(done.spans, F.array(span))).otherwise(done.spans)
-        return F.struct(end.alias("at"), spans.alias("spans"))
-
-    walked = F.aggregate(matches, F.struct(F.lit(0).alias("at"), none.alias("spans")), walk, lambda done: done.spans)
-    return F.when(text.rlike(rule.pattern), walked).otherwise(none)
+    described = F.transform(matches, lambda m, i: F.struct(F.lit(rule.kind), F.lit(rule.version), i, m.gap, m.size, m.own >= rule.least))
+    return F.when(text.rlike(rule.pattern), described.cast(MATCHES)).otherwise(F.array().cast(MATCHES))
 
 
 def _label(rule: Rule) -> str:
@@ -67,7 +62,7 @@ def _label(rule: Rule) -> str:
 def scan_contents(files: DataFrame, ledger: str | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Scan the contents of ``files`` (``digest, content``) with the rules not yet applied to them.
 
-    Returns all entries known afterwards: ``digest, scanned, spans``, where ``scanned`` lists the
+    Returns all entries known afterwards: ``digest, scanned, matches``, where ``scanned`` lists the
     rule versions that an entry covers. New entries are appended to the Parquet folder ``ledger``.
     """
     spark, labels = files.sparkSession, [_label(r) for r in rules]
@@ -82,9 +77,9 @@ def scan_contents(files: DataFrame, ledger: str | None = None, rules: tuple[Rule
     else:
         contents = contents.join(done.groupBy("digest").agg(F.collect_set("rule").alias("done")), "digest", "left")
         contents = contents.withColumn("done", F.coalesce("done", F.array().cast("array<string>")))
-    text, nothing = F.col("content"), F.array().cast(SPANS)
-    spans = [F.when(F.array_contains("done", _label(r)), nothing).otherwise(_spans(text, r)) for r in rules]
-    fresh = contents.select("digest", F.array_except(F.lit(labels), "done").alias("scanned"), F.concat(*spans).alias("spans"))
+    text, nothing = F.col("content"), F.array().cast(MATCHES)
+    matches = [F.when(F.array_contains("done", _label(r)), nothing).otherwise(_matches(text, r)) for r in rules]
+    fresh = contents.select("digest", F.array_except(F.lit(labels), "done").alias("scanned"), F.concat(*matches).alias("matches"))
     if not ledger:
         return saved(fresh, "secret-ledger")
     fresh.write.mode("append").parquet(ledger)
@@ -111,8 +106,12 @@ def find_secrets(
     entries = scan_contents(rows.select("digest", "content"), ledger, rules)
     current = F.lit([_label(r) for r in rules])
     order = F.create_map(*(x for i, r in enumerate(rules) for x in (F.lit(r.kind), F.lit(i))))
-    hits = entries.select("digest", F.explode("spans").alias("s"))
-    hits = hits.filter(F.array_contains(current, F.concat_ws("/", "s.kind", "s.version"))).distinct()
+    hits = entries.select("digest", F.explode("matches").alias("m")).select("digest", "m.*")
+    # A broken-off run may have left an entry twice.
+    hits = hits.filter(F.array_contains(current, F.concat_ws("/", "kind", "version"))).repartition("digest").distinct()
+    so_far = Window.partitionBy("digest", "kind", "version").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hits = hits.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int")).filter("kept")
+    hits = hits.select("digest", F.struct("kind", "version", (F.col("end") - F.col("size")).alias("start"), "end").alias("s"))
     # The secrets of one text: as many as its length allows, however many paths hold it.
     listed = hits.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("s.start", order[F.col("s.kind")].alias("rule"), "s"))).alias("found"))
     found = rows.drop("content").join(listed, "digest", "left")

@@ -14,14 +14,15 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saltmarsh.llm.common import bounded_sample, map_texts
+from saltmarsh.llm.common import bounded_sample, map_texts, saved
 
 TERM_BITS = 22
 BEGINNINGS = (4, 5, 6)
-SAMPLE_ROWS = 20_000
+# Labelled documents to learn from, and hashed terms in all of them: the driver holds no more.
+SAMPLE_ROWS, SAMPLE_TERMS = 20_000, 24_000_000
 FACTORS = 8
 THRESHOLD = 0.3
 _WORD = re.compile(r"\w+")
@@ -114,19 +115,26 @@ def _present():
 
 
 def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic", sample_rows: int = SAMPLE_ROWS
+    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic",
+    sample_rows: int = SAMPLE_ROWS, sample_terms: int = SAMPLE_TERMS,
 ) -> FactorizationMachine:
     """Fit the model to at most ``sample_rows`` labelled documents, chosen by the hash of their id.
 
     A document with several labels counts as toxic if any says so; NULL ids and labels are
-    ignored. All terms of these documents are learned from. Without labels every text scores
-    near 0.
+    ignored, and so are all but one text of an id. All terms of these documents are learned from; with more
+    than ``sample_terms`` in all, documents are left out from the end of that order. Without labels
+    every text scores near 0.
     """
     one = labels.filter(F.col(toxic).isNotNull() & F.col(doc_id).isNotNull())
     one = one.groupBy(F.col(doc_id).alias("labelled")).agg((F.max(toxic) > 0).cast("int").alias("label"))
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     rows = rows.join(F.broadcast(bounded_sample(one, "labelled", sample_rows)), F.col("id") == F.col("labelled"))
-    rows = map_texts(rows.select("label", "text"), _present, "terms array<int>")
+    rows = map_texts(rows.select("id", "label", "text"), _present, "terms array<int>")
+    rows = saved(rows.groupBy("id", "label").agg(F.min("terms").alias("terms")), "toxicity-sample")
+    # At most ``sample_rows`` sizes, so one task may add them up.
+    order = Window.orderBy(F.xxhash64("id"), "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    taken = rows.select(F.col("id").alias("taken"), F.sum(F.size("terms")).over(order).alias("so_far")).filter(F.col("so_far") <= sample_terms)
+    rows = rows.join(F.broadcast(taken), F.col("id") == F.col("taken")).select("label", "terms")
     # The order of the rows decides the batches, so it must not depend on how they were read.
     found = rows.withColumn("place", F.xxhash64("label", "terms")).toArrow().sort_by("place").combine_chunks()
     terms = pa.concat_arrays(found["terms"].chunks) if found.num_rows else pa.array([], pa.list_(pa.int32()))
@@ -148,7 +156,7 @@ def toxicity_scores(docs: DataFrame, model: FactorizationMachine, text: str = "t
         known: dict[str, tuple[int, ...]] = {}
 
         def work(texts: list) -> dict[str, pa.Array]:
-            if len(known) > 200_000:
+            if len(known) > 50_000:
                 known.clear()
             scores = []
             for text in texts:
