@@ -129,10 +129,13 @@ def parse_lines(
     return lines.withColumn("ev", F.from_json(line, event_schema(*fields), _JSON_OPTIONS)).withColumn("valid", valid)
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
-    """Distinct (app_id, line_no) lines that are not one complete JSON object, text unchanged."""
+def bad_lines(lines: DataFrame, log: Sequence[str] = ("app_id",)) -> DataFrame:
+    """Distinct lines that are not one complete JSON object, text unchanged.
+
+    A line is identified by its number and the columns ``log``, which are returned too.
+    """
     parsed = parse_lines(lines)
-    return parsed.where(~F.col("valid")).select("app_id", "line_no", "line").dropDuplicates(["app_id", "line_no"])
+    return parsed.where(~F.col("valid")).select(*log, "line_no", "line").dropDuplicates([*log, "line_no"])
 
 
 def _field(*path: str) -> Column:
@@ -142,8 +145,11 @@ def _field(*path: str) -> Column:
     return c
 
 
-def task_records(lines: DataFrame, dedupe: bool = True) -> DataFrame:
-    """One typed row per task-end event (repeated lines once, invalid lines skipped)."""
+def task_records(lines: DataFrame, dedupe: bool = True, log: Sequence[str] = ("app_id",)) -> DataFrame:
+    """One typed row per task-end event (repeated lines once, invalid lines skipped).
+
+    A line is identified by its number and the columns ``log``, which are returned too.
+    """
     parsed = parse_lines(lines, [TASK_END], TASK_END_FIELDS)
     ends = parsed.where(F.col("valid") & (_field("Event") == TASK_END))
 
@@ -154,7 +160,7 @@ def task_records(lines: DataFrame, dedupe: bool = True) -> DataFrame:
         return _field("Task Metrics", *path)
 
     out = ends.select(
-        "app_id",
+        *log,
         "line_no",
         _field("Stage ID").alias("stage_id"),
         _field("Stage Attempt ID").alias("stage_attempt_id"),
@@ -171,7 +177,7 @@ def task_records(lines: DataFrame, dedupe: bool = True) -> DataFrame:
         metrics("Shuffle Read Metrics", "Total Records Read").alias("shuffle_records_read"),
         metrics("Shuffle Write Metrics", "Shuffle Bytes Written").alias("shuffle_bytes_written"),
     )
-    return out.dropDuplicates(["app_id", "line_no"]) if dedupe else out
+    return out.dropDuplicates([*log, "line_no"]) if dedupe else out
 
 
 def _task_sums() -> list[Column]:
@@ -188,9 +194,9 @@ def _task_sums() -> list[Column]:
 STAGE_KEYS = ("app_id", "stage_id", "stage_attempt_id")
 
 
-def stage_summary(records: DataFrame) -> DataFrame:
+def stage_summary(records: DataFrame, keys: Sequence[str] = STAGE_KEYS) -> DataFrame:
     """Per (app_id, stage_id, stage_attempt_id): tasks, failures, run time, spill and shuffle."""
-    return records.groupBy(*STAGE_KEYS).agg(*_task_sums())
+    return records.groupBy(*keys).agg(*_task_sums())
 
 
 def executor_load(records: DataFrame) -> DataFrame:
@@ -304,13 +310,15 @@ def slowest_tasks(records: DataFrame, k: int = 20) -> DataFrame:
 def application_runs(lines: DataFrame) -> DataFrame:
     """One row per application: name, start, end, duration, finished flag, task count, last line.
 
-    Only valid JSON lines count. Start and name come from the first application-start
-    line, the end from the last application-end line.
+    Only valid JSON lines count, but an application without any still has its row. Start and
+    name come from the first application-start line, the end from the last application-end line.
     """
-    parsed = parse_lines(lines, fields=("App Name", "Timestamp")).where(F.col("valid"))
+    parsed = parse_lines(lines, fields=("App Name", "Timestamp"))
+    parsed = parsed.withColumn("ev", F.when(F.col("valid"), F.col("ev")))
     events = parsed.select(
         "app_id",
         "line_no",
+        "valid",
         _field("Event").alias("event"),
         _field("App Name").alias("app_name"),
         _field("Timestamp").alias("ts"),
@@ -321,7 +329,7 @@ def application_runs(lines: DataFrame) -> DataFrame:
         start.alias("start"),
         end.alias("end"),
         F.count(F.when(F.col("event") == TASK_END, 1)).alias("task_count"),
-        F.max("line_no").alias("last_line_no"),
+        F.max(F.when(F.col("valid"), F.col("line_no"))).alias("last_line_no"),
     )
     return agg.select(
         "app_id",

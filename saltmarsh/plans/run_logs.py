@@ -100,9 +100,10 @@ f AS (SELECT app_id, CAST(arg_max(j->>'Timestamp', line_no) AS BIGINT) AS end_ms
       FROM e WHERE event = 'SparkListenerApplicationEnd' GROUP BY app_id),
 a AS (SELECT app_id, COUNT(*) FILTER (WHERE event = 'SparkListenerTaskEnd') AS task_count,
              MAX(line_no) AS last_line_no FROM e GROUP BY app_id)
-SELECT a.app_id, s.app_name, s.start_ms, f.end_ms, f.app_id IS NOT NULL AS finished,
-       f.end_ms - s.start_ms AS duration_ms, a.task_count, a.last_line_no
-FROM a LEFT JOIN s ON a.app_id = s.app_id LEFT JOIN f ON a.app_id = f.app_id
+SELECT l.app_id, s.app_name, s.start_ms, f.end_ms, f.app_id IS NOT NULL AS finished,
+       f.end_ms - s.start_ms AS duration_ms, COALESCE(a.task_count, 0) AS task_count, a.last_line_no
+FROM (SELECT DISTINCT app_id FROM run_log_lines) l LEFT JOIN a ON l.app_id = a.app_id
+LEFT JOIN s ON l.app_id = s.app_id LEFT JOIN f ON l.app_id = f.app_id
 """
 
 STAGE_RETRIES_SQL = LOG_EVENTS_SQL + """

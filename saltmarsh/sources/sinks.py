@@ -16,6 +16,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` was written to its end: Spark then leaves a success marker."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header at ``path``, replacing earlier output.
 

@@ -20,6 +20,8 @@ order make few ranges, so what is read back stays far smaller than the log.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,25 +57,25 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
         return None
 
 
-def line_ranges(lines: DataFrame) -> DataFrame:
-    """Runs of consecutive line numbers: ``app_id, block, first_line, last_line``.
+def line_ranges(lines: DataFrame, log: Sequence[str] = ("app_id",)) -> DataFrame:
+    """Runs of consecutive line numbers of each log: the columns ``log``, ``block, first_line, last_line``.
 
-    ``lines`` holds each (app_id, line_no) once.
+    ``lines`` holds each line once.
     """
-    blocks = lines.select("app_id", "line_no", F.floor(F.col("line_no") / BLOCK_LINES).alias("block"))
-    place = F.row_number().over(Window.partitionBy("app_id", "block").orderBy("line_no"))
-    runs = blocks.withColumn("run", F.col("line_no") - place).groupBy("app_id", "block", "run")
+    blocks = lines.select(*log, "line_no", F.floor(F.col("line_no") / BLOCK_LINES).alias("block"))
+    place = F.row_number().over(Window.partitionBy(*log, "block").orderBy("line_no"))
+    runs = blocks.withColumn("run", F.col("line_no") - place).groupBy(*log, "block", "run")
     return runs.agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")).drop("run")
 
 
-def new_lines(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """One copy of each (app_id, line_no) of ``batch`` that lies in no range of ``seen``."""
-    lines = batch.dropDuplicates(["app_id", "line_no"])
+def new_lines(batch: DataFrame, seen: DataFrame | None, log: Sequence[str] = ("app_id",)) -> DataFrame:
+    """One copy of each line of ``batch`` that lies in no range of ``seen``."""
+    lines = batch.dropDuplicates([*log, "line_no"])
     if seen is None:
         return lines
-    ranges = seen.select(F.col("app_id").alias("__app"), "block", "first_line", "last_line")
+    ranges = seen.select(F.struct(*log).alias("__log"), "block", "first_line", "last_line")
     inside = (
-        F.col("app_id").eqNullSafe(F.col("__app"))
+        F.struct(*log).eqNullSafe(F.col("__log"))
         & (F.floor(F.col("line_no") / BLOCK_LINES) == F.col("block"))
         & F.col("line_no").between(F.col("first_line"), F.col("last_line"))
     )

@@ -97,6 +97,9 @@ def test_application_runs_and_retries(spark, lines):
     assert apps["app-a"].finished and apps["app-a"].duration_ms == 800 and apps["app-a"].task_count == 5
     assert not apps["app-b"].finished and apps["app-b"].end_ms is None and apps["app-b"].app_name == "cut"
     assert apps["app-b"].last_line_no == 3
+    # An application of which only a cut-off line is left, made up for the test.
+    lost = run_log.application_runs(spark.createDataFrame([("app-c", 1, '{"Event":"Spark')], RAW)).collect()
+    assert [tuple(r) for r in lost] == [("app-c", None, None, None, False, None, 0, None)]
     retries = sorted(tuple(r) for r in run_log.stage_retries(lines).collect())
     assert retries == [("app-a", 0, 0, 4, 1, True), ("app-a", 0, 1, 1, 1, False)]
 

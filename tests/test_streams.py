@@ -1,12 +1,13 @@
 """Streaming jobs: restarts, re-landed files and repeated batches count every line once."""
 
+import random
 from decimal import Decimal
 
 from saltmarsh.operators import run_log, sales
 from saltmarsh.sources.run_logs import RAW_LINE_SCHEMA
 from saltmarsh.sources.sales_files import RAW_SALES_SCHEMA
-from saltmarsh.streaming import run_log_stream, sales_stream
-from tests.test_run_log import made_up_log
+from saltmarsh.streaming import rolled_log_stream, run_log_stream, sales_stream
+from tests.test_run_log import made_up_log, task_end
 
 
 def land(spark, rows, schema, folder):
@@ -115,3 +116,46 @@ def test_late_log_lines_count_and_copies_do_not(spark, tmp_path):
     expected = run_log.stage_summary(run_log.task_records(spark.createDataFrame(rows, schema)))
     got = run_log_stream.read_summary(spark, work)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def made_up_rolled_log():
+    """Made-up rolled files: one application has ended, the last file of the other is still being written."""
+    rows = []
+    for app, files in (("app-a", 12), ("app-b", 3)):
+        for file_no in range(1, files + 1):
+            lines = [task_end(file_no % 2, 0, i, i, 10 * i, failed=i == 1) for i in range(4)] + ["{cut off"]
+            if (app, file_no) == ("app-a", files):
+                lines.append('{"Event":"SparkListenerApplicationEnd","Timestamp":9}')
+            rows += [(app, file_no, n, line) for n, line in enumerate(lines, 1)]
+    return rows
+
+
+def test_rolled_files_count_once_complete_in_any_order(spark, tmp_path):
+    rows = made_up_rolled_log()
+    whole = [r for r in rows if r[:2] != ("app-b", 3)]
+    plain = spark.createDataFrame([(a, 100 * f + n, line) for a, f, n, line in whole], RAW_LINE_SCHEMA.simpleString())
+    expected = sorted(map(tuple, run_log.stage_summary(run_log.task_records(plain)).collect()))
+    files = sorted({r[:2] for r in rows})
+    for seed in range(2):
+        landing, work = str(tmp_path / f"landing-{seed}"), str(tmp_path / f"work-{seed}")
+        random.Random(seed).shuffle(files)
+        parts = [[r for r in rows if r[:2] in files[i : i + 4]] for i in range(0, len(files), 4)]
+        parts += [parts[0][:7]]  # some lines arrive again
+        for part in parts:  # the query is started anew for every batch
+            land(spark, part, rolled_log_stream.ROLLED_LINES, landing)
+            run(rolled_log_stream.start_rolled_log_stream(spark, landing, work))
+        assert sorted(map(tuple, rolled_log_stream.read_rolled_summary(spark, work).collect())) == expected
+        rolled_log_stream._process_batch(work)(spark.createDataFrame(parts[1], rolled_log_stream.ROLLED_LINES), 1)  # run again
+        assert sorted(map(tuple, rolled_log_stream.read_rolled_summary(spark, work).collect())) == expected
+        bad = rolled_log_stream.read_rolled_bad_lines(spark, work)
+        assert sorted((r.app_id, r.file_no) for r in bad.collect()) == sorted({r[:2] for r in whole})
+
+
+def test_a_file_waits_until_a_later_one_arrives(spark, tmp_path):
+    work, rows = str(tmp_path / "work"), made_up_rolled_log()
+    handle = rolled_log_stream._process_batch(work)
+    tasks = lambda: sum(r.tasks for r in rolled_log_stream.read_rolled_summary(spark, work).collect())
+    assert tasks() == 0
+    for batch_id, (file_no, counted) in enumerate(((2, 0), (1, 4), (3, 8))):
+        handle(spark.createDataFrame([r for r in rows if r[:2] == ("app-b", file_no)], rolled_log_stream.ROLLED_LINES), batch_id)
+        assert tasks() == counted
