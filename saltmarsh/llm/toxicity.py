@@ -136,7 +136,7 @@ def learn_toxicity(
     taken = rows.select(F.col("id").alias("taken"), F.sum(F.size("terms")).over(order).alias("so_far")).filter(F.col("so_far") <= sample_terms)
     rows = rows.join(F.broadcast(taken), F.col("id") == F.col("taken")).select("label", "terms")
     # The order of the rows decides the batches, so it must not depend on how they were read.
-    found = rows.withColumn("place", F.xxhash64("label", "terms")).toArrow().sort_by("place").combine_chunks()
+    found = rows.orderBy(F.xxhash64("label", "terms")).toArrow()
     terms = pa.concat_arrays(found["terms"].chunks) if found.num_rows else pa.array([], pa.list_(pa.int32()))
     return fit(found["label"].to_numpy(), terms.flatten().to_numpy(), terms.value_lengths().to_numpy())
 
