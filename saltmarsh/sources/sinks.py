@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
+def latest_version(spark: SparkSession, table: str) -> int:
+    """Number of the newest whole ``version=N`` folder of ``table``, 0 if there is none.
+
+    Numbers come from the file listing, so no data is read to find them. A version whose write was
+    broken off has no success marker; the next write replaces it.
+    """
+    try:
+        files = spark.read.parquet(table).inputFiles()
+    except AnalysisException:
+        return 0
+    found = {int(m.group(1)) for f in files if (m := re.search(r"/version=([0-9]+)/", f))}
+    return next((n for n in sorted(found, reverse=True) if is_complete(spark, f"{table}/version={n}")), 0)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header at ``path``, replacing earlier output.
 
