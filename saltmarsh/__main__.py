@@ -12,9 +12,9 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from saltmarsh.plans import daily_sales, generate, order_book, order_reports, order_store, order_tables, run_history, run_logs, sales, skew
+from saltmarsh.plans import daily_sales, generate, order_book, order_layout, order_reports, order_store, order_tables, run_history, run_logs, sales, skew
 
-MODULES = (order_book, order_reports, order_tables, order_store, skew, sales, daily_sales, run_logs, run_history, generate)
+MODULES = (order_book, order_reports, order_tables, order_store, order_layout, skew, sales, daily_sales, run_logs, run_history, generate)
 
 
 def jobs() -> dict:
