@@ -72,3 +72,14 @@ def test_held_out_accuracy(spark, data_dir):
         hit[r.toxic, r.score >= 0.3] += 1
     assert hit[1, True] > 0.88 * (hit[1, True] + hit.get((1, False), 0)), hit
     assert hit.get((0, True), 0) < 0.01 * hit[0, False], hit
+
+
+def test_the_sample_is_bounded(spark):
+    docs, labels = made_up(300)
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int, text string")
+    once = learn_toxicity(spark.createDataFrame(docs, SCHEMA), labels)
+    # One id that many rows repeat counts once.
+    again = learn_toxicity(spark.createDataFrame(docs + docs[:1] * 500, SCHEMA), labels)
+    assert np.array_equal(once.terms, again.terms) and np.allclose(once.weights, again.weights)
+    few = learn_toxicity(spark.createDataFrame(docs, SCHEMA), labels, sample_terms=200)
+    assert 0 < len(few.terms) <= 200
