@@ -52,17 +52,17 @@ def bounded_sample(keys: DataFrame, key: str, rows: int) -> DataFrame:
 
 
 def map_texts(
-    df: DataFrame, make: Callable[[], Callable[[list], dict[str, pa.Array]]], added: str, text: str = "text"
+    df: DataFrame, make: Callable[[], Callable[[list], dict[str, pa.Array]]], added: str, text: str = "text", keep_text: bool = False
 ) -> DataFrame:
     """Add columns computed from ``text`` in Arrow batches; all other columns pass unchanged.
 
     ``make()`` runs once a task and returns a function from a list of texts (None for NULL) to
-    arrays, one for each column that the DDL string ``added`` declares. ``text`` is dropped.
+    arrays, one for each column that the DDL string ``added`` declares. ``text`` is dropped
+    unless ``keep_text`` is set.
     """
-    rest = [c for c in df.columns if c != text]
-    schema = df.drop(text).schema
-    for field in df.sparkSession.createDataFrame([], added).schema:
-        schema = schema.add(field)
+    rest = [c for c in df.columns if keep_text or c != text]
+    kept = df.schema if keep_text else df.drop(text).schema
+    schema = T.StructType([*kept, *df.sparkSession.createDataFrame([], added).schema])
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

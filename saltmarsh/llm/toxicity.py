@@ -24,6 +24,8 @@ BEGINNINGS = (4, 5, 6)
 # Labelled documents to learn from, and hashed terms in all of them: the driver holds no more.
 SAMPLE_ROWS, SAMPLE_TERMS = 20_000, 24_000_000
 FACTORS = 8
+# Spread of the factors before learning, and the length that factors reach only by learning.
+FACTOR_START, FACTOR_LEARNED = 0.01, 0.06
 THRESHOLD = 0.3
 _WORD = re.compile(r"\w+")
 
@@ -56,6 +58,7 @@ def fit(toxic: np.ndarray, terms: np.ndarray, sizes: np.ndarray, factors: int =
     Every term gets a weight and factors. Each weight has its own AdaGrad step and an L1 penalty of
     about one row, which a term of a single row can't outweigh. The factors share one step: those
     of terms that many rows support grow first, so pairs are found among any number of rare terms.
+    Terms that end without a weight and with factors no longer than at the start are left out.
     """
     share = (toxic.sum() + 0.01) / (len(toxic) + 1)
     bias = float(np.log(share / (1 - share)))
@@ -63,12 +66,13 @@ def fit(toxic: np.ndarray, terms: np.ndarray, sizes: np.ndarray, factors: int =
     seen = np.zeros(1 << TERM_BITS, bool)
     seen[terms] = True
     known = np.flatnonzero(seen).astype(np.int32)
-    places, ends = (np.cumsum(seen, dtype=np.int32) - 1)[terms], np.cumsum(sizes)
+    place, ends = np.cumsum(seen, dtype=np.int32) - 1, np.cumsum(sizes)
     draw = np.random.default_rng(seed)
-    weights, v = np.zeros(len(known), np.float32), draw.normal(0, 0.01, (factors, len(known))).astype(np.float32)
+    weights, v = np.zeros(len(known), np.float32), draw.normal(0, FACTOR_START, (factors, len(known))).astype(np.float32)
     batches, held = [], np.zeros(len(known), np.float32)
     for rows in np.array_split(draw.permutation(len(toxic)), max(1, len(toxic) // 128)) if len(toxic) else ():
-        own, at = np.unique(np.concatenate([places[ends[i] - sizes[i] : ends[i]] for i in rows]), return_inverse=True)
+        own, at = np.unique(np.concatenate([terms[ends[i] - sizes[i] : ends[i]] for i in rows]), return_inverse=True)
+        own = place[own]
         held[own] += 1
         batches.append((toxic[rows], own, at.astype(np.int32), sizes[rows]))
     bias_total, v_total, totals = 1e-6, 1e-4, np.full_like(weights, 1e-6)
@@ -93,7 +97,8 @@ def fit(toxic: np.ndarray, terms: np.ndarray, sizes: np.ndarray, factors: int =
             w -= rate * step
             # A term pays in its own batches for those that lack it.
             weights[own] = np.sign(w) * np.maximum(np.abs(w) - rate * len(batches) / held[own] / len(toxic), 0)
-    return FactorizationMachine(known, float(bias), weights, np.ascontiguousarray(v.T))
+    learned = (weights != 0) | ((v**2).sum(axis=0) > FACTOR_LEARNED**2)
+    return FactorizationMachine(known[learned], float(bias), weights[learned], np.ascontiguousarray(v.T[learned]))
 
 
 def _present():
@@ -141,8 +146,8 @@ def learn_toxicity(
     return fit(found["label"].to_numpy(), terms.flatten().to_numpy(), terms.value_lengths().to_numpy())
 
 
-def toxicity_scores(docs: DataFrame, model: FactorizationMachine, text: str = "text") -> DataFrame:
-    """Replace the text of every row by ``score``, the probability that it is toxic.
+def toxicity_scores(docs: DataFrame, model: FactorizationMachine, text: str = "text", keep_text: bool = False) -> DataFrame:
+    """Replace the text of every row by ``score``, the probability that it is toxic, or add it with ``keep_text``.
 
     The whole text counts. A NULL or empty text gets the score of a text without known terms.
     The other columns pass; a column already named ``score`` is replaced.
@@ -170,11 +175,16 @@ def toxicity_scores(docs: DataFrame, model: FactorizationMachine, text: str = "t
 
         return work
 
-    return map_texts(docs.drop("score"), make, "score double", text)
+    return map_texts(docs.drop("score"), make, "score double", text, keep_text)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the rows whose text scores ``THRESHOLD`` or more, learning from ``labels``."""
     model = learn_toxicity(docs, labels, doc_id, text)
+    # The driver held the sample in Arrow's memory, which later stages need for other things.
+    pa.default_memory_pool().release_unused()
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return toxicity_scores(rows, model).filter(F.col("score") < THRESHOLD).select("row.*")
+    # The text travels once, beside its row, and returns to its place there.
+    rows = rows.withColumn("row", F.col("row").withField(text, F.lit(None).cast("string")))
+    clean = toxicity_scores(rows, model, keep_text=True).filter(F.col("score") < THRESHOLD)
+    return clean.select(F.col("row").withField(text, F.col("text")).alias("row")).select("row.*")
