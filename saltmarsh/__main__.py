@@ -12,9 +12,9 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from saltmarsh.plans import buyer_activity, daily_sales, generate, order_book, order_layout, order_reports, order_store, order_tables, run_history, run_logs, sales, skew
+from saltmarsh.plans import buyer_activity, daily_sales, generate, order_book, order_layout, order_reports, order_store, order_tables, revenue_sample, run_history, run_logs, sales, sales_delivery, sales_repair, skew
 
-MODULES = (order_book, order_reports, order_tables, order_store, order_layout, buyer_activity, skew, sales, daily_sales, run_logs, run_history, generate)
+MODULES = (order_book, order_reports, order_tables, order_store, order_layout, buyer_activity, revenue_sample, skew, sales, sales_delivery, sales_repair, daily_sales, run_logs, run_history, generate)
 
 
 def jobs() -> dict:
