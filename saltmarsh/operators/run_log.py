@@ -27,6 +27,7 @@ STAGE_SUBMITTED = "SparkListenerStageSubmitted"
 STAGE_COMPLETED = "SparkListenerStageCompleted"
 APP_START = "SparkListenerApplicationStart"
 APP_END = "SparkListenerApplicationEnd"
+EXECUTOR_ADDED = "SparkListenerExecutorAdded"
 
 CORRUPT = "_corrupt_record"
 HOUR_MS = 3_600_000
@@ -41,6 +42,7 @@ EVENT_SCHEMA = T.StructType(
         T.StructField("Stage ID", T.IntegerType()),
         T.StructField("Stage Attempt ID", T.IntegerType()),
         T.StructField("Task Type", T.StringType()),
+        T.StructField("Executor Info", T.StructType([T.StructField("Total Cores", T.LongType())])),
         T.StructField("Task End Reason", T.StructType([T.StructField("Reason", T.StringType())])),
         T.StructField(
             "Task Info",

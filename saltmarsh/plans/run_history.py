@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saltmarsh.operators.run_log import APP_END, APP_START, TASK_END, parse_lines
+from saltmarsh.operators.run_log import APP_END, APP_START, EXECUTOR_ADDED, HOUR_MS, TASK_END, parse_lines
 from saltmarsh.plans.order_book import job_output
 from saltmarsh.plans.run_logs import LOG_EVENTS_SQL
 from saltmarsh.sources import sinks
@@ -127,3 +127,96 @@ def run_comparison(spark: SparkSession, root: str, lines: DataFrame | None = Non
         ratio("duration_ms").alias("duration_ratio"),
         ratio("task_time_ms").alias("task_time_ratio"),
     )
+
+
+CLUSTER_USE_SQL = LOG_EVENTS_SQL + """
+, r AS (
+  SELECT app_id, MIN(CAST(j->>'Timestamp' AS BIGINT)) FILTER (WHERE event = 'SparkListenerApplicationStart') AS run_start,
+         MAX(CAST(j->>'Timestamp' AS BIGINT)) FILTER (WHERE event = 'SparkListenerApplicationEnd') AS run_end
+  FROM e GROUP BY app_id HAVING run_start IS NOT NULL AND run_end IS NOT NULL
+),
+x AS (
+  SELECT app_id, SUM(CAST(j->'Executor Info'->>'Total Cores' AS BIGINT)) AS cores,
+         SUM(CAST(j->'Executor Info'->>'Total Cores' AS BIGINT) * (run_end - CAST(j->>'Timestamp' AS BIGINT))) AS core_time_ms
+  FROM e JOIN r USING (app_id) WHERE event = 'SparkListenerExecutorAdded' GROUP BY app_id
+),
+k AS (
+  SELECT app_id, greatest(launch_time_ms, run_start) AS a, least(finish_time_ms, run_end) AS b
+  FROM t JOIN r USING (app_id) WHERE launch_time_ms IS NOT NULL AND finish_time_ms IS NOT NULL AND a < b
+),
+c AS (
+  SELECT app_id, moment, SUM(change) AS change
+  FROM (SELECT app_id, a AS moment, 1 AS change FROM k UNION ALL SELECT app_id, b, -1 FROM k) GROUP BY app_id, moment
+),
+w AS (
+  SELECT app_id, SUM(change) OVER p AS running, lead(moment) OVER p - moment AS ms FROM c WINDOW p AS (PARTITION BY app_id ORDER BY moment)
+),
+s AS (
+  SELECT app_id, SUM(running * ms) AS busy, SUM(ms) FILTER (WHERE running > 0) AS any_task, SUM(ms) FILTER (WHERE running = 1) AS one_task
+  FROM w GROUP BY app_id
+)
+SELECT app_id, CAST(coalesce(cores, 0) AS BIGINT) AS cores, CAST(coalesce(core_time_ms, 0) AS BIGINT) AS core_time_ms,
+       CAST(coalesce(busy, 0) AS BIGINT) AS busy_ms, CAST(run_end - run_start - coalesce(any_task, 0) AS BIGINT) AS no_task_ms,
+       CAST(coalesce(one_task, 0) AS BIGINT) AS one_task_ms, coalesce(busy, 0) / nullif(core_time_ms, 0) AS used_share
+FROM r LEFT JOIN x USING (app_id) LEFT JOIN s USING (app_id)
+"""
+
+
+def cluster_use(lines: DataFrame) -> DataFrame:
+    """Per finished application: its cores, their time, how much of it tasks used, and the time with no or one task.
+
+    Tasks count from launch up to, not including, finish, within the run. They are cut at full hours, so
+    what ran at once is counted an hour at a time, however long or busy an application is.
+    """
+    info, ev = F.col("ev").getField("Task Info"), F.col("ev")
+    wanted = [APP_START, APP_END, EXECUTOR_ADDED, TASK_END]
+    events = parse_lines(lines, wanted, ("Timestamp", "Task Info", "Executor Info")).where("valid").select(
+        "app_id",
+        "line_no",
+        F.col("ev.Event").alias("event"),
+        F.col("ev.Timestamp").alias("at"),
+        ev.getField("Executor Info").getField("Total Cores").alias("cores"),
+        info.getField("Launch Time").alias("start"),
+        info.getField("Finish Time").alias("end"),
+    )
+    events = events.where(F.col("event").isin(wanted)).dropDuplicates(["app_id", "line_no"])
+    added = (F.col("event") == EXECUTOR_ADDED) & F.col("at").isNotNull()
+    total = lambda value: F.coalesce(F.sum(F.when(added, value)), F.lit(0))
+    runs = events.groupBy("app_id").agg(
+        F.min(F.when(F.col("event") == APP_START, F.col("at"))).alias("run_start"),
+        F.max(F.when(F.col("event") == APP_END, F.col("at"))).alias("run_end"),
+        total(F.col("cores")).alias("cores"),
+        total(F.col("cores") * F.col("at")).alias("added_at"),
+    ).where("run_start IS NOT NULL AND run_end IS NOT NULL")
+    tasks = events.where(F.col("event") == TASK_END).where("start IS NOT NULL AND end IS NOT NULL").select("app_id", "start", "end")
+    tasks = tasks.join(runs.select("app_id", "run_start", "run_end"), "app_id").select(
+        "app_id", F.greatest("start", "run_start").alias("start"), F.least("end", "run_end").alias("end")
+    ).where("start < end")
+    hours = F.expr(f"explode(sequence(start - pmod(start, {HOUR_MS}), end - 1, {HOUR_MS}L))")
+    parts = tasks.withColumn("hour", hours).select(
+        "app_id", "hour", F.greatest("start", "hour").alias("start"), F.least("end", F.col("hour") + HOUR_MS).alias("end")
+    )
+    changes = parts.select("app_id", "hour", F.expr("stack(2, start, 1L, end, -1L) AS (at, change)"))
+    changes = changes.groupBy("app_id", "hour", "at").agg(F.sum("change").alias("change"))
+    order = Window.partitionBy("app_id", "hour").orderBy("at")
+    spells = changes.select("app_id", F.sum("change").over(order).alias("running"), (F.lead("at").over(order) - F.col("at")).alias("ms"))
+    used = spells.groupBy("app_id").agg(
+        F.sum(F.col("running") * F.col("ms")).alias("busy"),
+        F.sum(F.when(F.col("running") > 0, F.col("ms"))).alias("any_task"),
+        F.sum(F.when(F.col("running") == 1, F.col("ms"))).alias("one_task"),
+    )
+    core_time, busy = F.col("cores") * F.col("run_end") - F.col("added_at"), F.coalesce("busy", F.lit(0))
+    return runs.join(used, "app_id", "left").select(
+        "app_id",
+        "cores",
+        core_time.alias("core_time_ms"),
+        busy.alias("busy_ms"),
+        (F.col("run_end") - F.col("run_start") - F.coalesce("any_task", F.lit(0))).alias("no_task_ms"),
+        F.coalesce("one_task", F.lit(0)).alias("one_task_ms"),
+        F.when(core_time != 0, busy / core_time).alias("used_share"),
+    )
+
+
+def cluster_use_by_run(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
+    """Show how much of its cores' time each finished run used, and how long it waited for one last task."""
+    return cluster_use(lines if lines is not None else read_run_log_lines(spark, root))

@@ -7,7 +7,7 @@ import pytest
 
 from saltmarsh.operators import diagnostics, run_log
 from saltmarsh.plans import order_reports as reports
-from saltmarsh.plans import run_logs
+from saltmarsh.plans import run_history, run_logs
 from saltmarsh.sources.order_book import ORDER_BOOK, read_table
 from tests.helpers import assert_matches_sql
 
@@ -17,6 +17,7 @@ JOBS = [
     (reports.suppliers_holding_up_orders, reports.SUPPLIERS_HOLDING_UP_ORDERS_SQL),
     (reports.salted_join_by_part, reports.LINES_WITH_PRODUCTS_SQL),
     (run_logs.worker_load_by_hour, run_logs.WORKER_LOAD_BY_HOUR_SQL),
+    (run_history.cluster_use_by_run, run_history.CLUSTER_USE_SQL),
 ]
 
 
@@ -49,6 +50,21 @@ def test_worker_load_splits_tasks_at_full_hours(spark):
     assert sorted(map(tuple, got.collect())) == [("h", 0, 10, 1, 1), ("h", hour, 9, 1, 2)]
 
 
+def test_cluster_use_of_one_run(spark):
+    # A made-up run from 0 to two hours with four cores from the start: one task over an hour's end, one beside it.
+    hour = run_log.HOUR_MS
+    task = lambda start, end: {"Event": run_log.TASK_END, "Task Info": {"Launch Time": start, "Finish Time": end}}
+    events = [
+        {"Event": run_log.APP_START, "Timestamp": 0},
+        {"Event": run_log.EXECUTOR_ADDED, "Timestamp": 0, "Executor Info": {"Total Cores": 4}},
+        task(hour - 100, hour + 100), task(hour - 100, hour), task(2 * hour - 1, 2 * hour + 50),
+        {"Event": run_log.APP_END, "Timestamp": 2 * hour},
+    ]
+    lines = [("a", n, json.dumps(e)) for n, e in enumerate(events)] * 2
+    got = run_history.cluster_use(spark.createDataFrame(lines, "app_id string, line_no long, line string")).collect()
+    assert [tuple(r) for r in got] == [("a", 4, 8 * hour, 301, 2 * hour - 201, 101, 301 / (8 * hour))]
+
+
 def test_hot_keys_need_enough_counters(spark):
     with pytest.raises(ValueError):
         diagnostics.hot_keys(spark.range(10), "id", threshold=0.0001)
