@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saltmarsh.operators.salting import salted_join
-from saltmarsh.runtime import bounded_broadcasts
+from saltmarsh.runtime import bounded_broadcasts, partitions_for
 
 # TPC-H key pairs of the enrichment, in join order from the lines outwards.
 LINE_ORDER = ("l_orderkey", "o_orderkey")
@@ -76,6 +76,15 @@ def order_dimension(
     )
 
 
+def dealt_by_order(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """``tables`` for ``enrich_lineitems``, with many lines dealt by order so that each task gets a limited number.
+
+    Not for tables that are stored by order key: their lines already lie as the join needs them.
+    """
+    partitions = partitions_for(tables["lines"])
+    return dict(tables) if partitions is None else {**tables, "lines": tables["lines"].repartition(partitions, LINE_ORDER[0])}
+
+
 def enrich_lineitems(
     tables: Mapping[str, DataFrame],
     broadcast_dims: bool = True,

@@ -155,7 +155,7 @@ FROM fact WHERE o_orderdate >= DATE '1996-01-01' AND o_orderdate < DATE '1997-01
 
 def lines_of_year(spark: SparkSession, root: str, year: int = 1996) -> DataFrame:
     """Enriched lines of orders placed in ``year`` (a date range, pruned at the order scan)."""
-    tables = load_order_book(spark, root)
+    tables = enrich.dealt_by_order(load_order_book(spark, root))
     return enrich.enrich_lineitems(tables, order_filter=enrich.year_range(year))
 
 
