@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from saltmarsh.functions.draws import uniform_unit
 from saltmarsh.functions.money import line_revenue
-from saltmarsh.operators.enrich import enrich_lineitems
+from saltmarsh.operators.enrich import dealt_by_order, enrich_lineitems
 from saltmarsh.plans.order_book import job_output
 from saltmarsh.sources import sinks
 from saltmarsh.sources.order_book import load_order_book
@@ -76,5 +76,5 @@ def region_estimates(sample: DataFrame, size: int = SAMPLE_LINES) -> DataFrame:
 def revenue_sample(spark: SparkSession, root: str, output: str | None = None, seed: int = 0) -> DataFrame:
     """Estimate each customer region's revenue from 10,000 stored order lines, drawn by their revenue."""
     out = output or job_output(spark, "revenue_sample", root)
-    lines = enrich_lineitems(load_order_book(spark, root)).withColumn("revenue", line_revenue()).select(*LINE)
+    lines = enrich_lineitems(dealt_by_order(load_order_book(spark, root))).withColumn("revenue", line_revenue()).select(*LINE)
     return region_estimates(sinks.write_and_read(spark, top_priorities(with_priority(lines, seed)), out))

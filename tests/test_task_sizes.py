@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from saltmarsh import runtime
-from saltmarsh.plans import skew
+from saltmarsh.plans import revenue_sample, skew
 from saltmarsh.sources.order_book import read_table
+from tests.helpers import plan_text
 
 
 # As with tables that are too large to be broadcast.
@@ -35,3 +36,10 @@ def test_joined_lines_of_a_year_come_in_small_tasks(spark, sf01, small_shares):
         assert largest_task(skew.year_lines(spark, sf01).select("l_orderkey")) <= 2 * small_shares
     counts = skew.partition_distribution(spark, sf01).agg(F.sum("row_count")).first()[0]
     assert counts == skew.skewed_set(spark, sf01).count()
+
+
+def test_lines_are_dealt_out_before_their_priorities(spark, sf01, small_shares, monkeypatch, scratch):
+    seen, draw = [], revenue_sample.with_priority
+    monkeypatch.setattr(revenue_sample, "with_priority", lambda lines, seed: seen.append(lines) or draw(lines, seed))
+    revenue_sample.revenue_sample(spark, sf01, scratch)
+    assert "REPARTITION_BY_NUM" in plan_text(seen[0])
