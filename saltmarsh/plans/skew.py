@@ -270,7 +270,7 @@ def salted_line_sum(spark: SparkSession, root: str, n: int = 6, seed: int = 0) -
     Even one huge order, or many copies of a line, is spread over all salts before anything is
     summed. The totals equal the unsalted ones for any salts.
     """
-    fact = revenue.with_line_revenue(enrich.enrich_lineitems(load_order_book(spark, root)))
+    fact = revenue.with_line_revenue(enrich.enrich_lineitems(enrich.dealt_by_order(load_order_book(spark, root))))
     ids = ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "o_custkey", "r_name", "order_year", "revenue"]
     salted = salting.add_salt(skew.number_copies(fact.select(*ids)), n, seed, [*ids, "copy_number"])
     partial = salted.groupBy("r_name", "order_year", "salt").agg(F.count(F.lit(1)).alias("line_count"), F.sum("revenue").alias("revenue"))

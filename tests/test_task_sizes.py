@@ -43,3 +43,7 @@ def test_lines_are_dealt_out_before_their_priorities(spark, sf01, small_shares,
     monkeypatch.setattr(revenue_sample, "with_priority", lambda lines, seed: seen.append(lines) or draw(lines, seed))
     revenue_sample.revenue_sample(spark, sf01, scratch)
     assert "REPARTITION_BY_NUM" in plan_text(seen[0])
+
+
+def test_lines_are_dealt_out_before_they_are_salted(spark, sf01, small_shares):
+    assert "REPARTITION_BY_NUM" in plan_text(skew.salted_line_sum(spark, sf01))
