@@ -110,12 +110,14 @@ def inject_skew(
     return out if copy_col else out.drop(copy_name)
 
 
-def number_copies(df: DataFrame, name: str = "copy_number") -> DataFrame:
+def number_copies(df: DataFrame, name: str = "copy_number", partitions: int | None = None) -> DataFrame:
     """The same rows with a number from 1 that tells exact copies of a row apart.
 
     Copies are counted where they meet and expanded again, so the numbers don't depend on how
-    the input is split into tasks, and hash draws over them are independent.
+    the input is split into tasks, and hash draws over them are independent. ``partitions`` sets in how
+    many tasks copies meet (default: as Spark plans it).
     """
+    df = df if partitions is None else df.repartition(partitions, *df.columns)
     counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
     return counted.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))).alias(name))
 

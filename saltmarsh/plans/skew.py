@@ -15,7 +15,7 @@ from saltmarsh.functions.draws import SALT_BITS
 from saltmarsh.functions.money import line_revenue
 from saltmarsh.operators import diagnostics, enrich, revenue, salting, skew
 from saltmarsh.plans.order_book import ENRICHED_LINES_SQL, REVENUE_BY_REGION_YEAR_SQL, job_output, lines_of_year
-from saltmarsh.runtime import session_conf, shared_dir
+from saltmarsh.runtime import partitions_for, session_conf, shared_dir
 from saltmarsh.sources import sinks
 from saltmarsh.sources.order_book import ORDER_BOOK, load_order_book, read_table
 
@@ -64,7 +64,8 @@ def skewed_set(spark: SparkSession, root: str, copy_col: str | None = None) -> D
 
 def numbered_set(spark: SparkSession, root: str) -> DataFrame:
     """The skewed set with ``copy_index`` and ``repeat``, which tell all equal rows apart."""
-    return skew.number_copies(skewed_set(spark, root, copy_col="copy_index"), "repeat")
+    partitions = partitions_for(read_table(spark, root, ORDER_BOOK.lines))
+    return skew.number_copies(skewed_set(spark, root, copy_col="copy_index"), "repeat", partitions)
 
 
 def salted_set(spark: SparkSession, root: str, n: int, seed: int = 0) -> DataFrame:
@@ -295,7 +296,8 @@ def salted_revenue_job(
         spark,
         {"spark.sql.shuffle.partitions": str(n), "spark.sql.adaptive.coalescePartitions.enabled": "false"},
     ):
-        salted = salted_set(spark, root, n, seed).checkpoint()
+        # Copies of a large set are numbered in more tasks than n, which keeps each of them small.
+        salted = salted_set(spark, root, n, seed).repartition(n, "l_orderkey", "l_linenumber", "copy_index").checkpoint()
         partials = salting.partial_sum(salted, ["r_name", "order_year"], ["salt"])
         totals = salting.final_sum(partials, ["r_name", "order_year"])
         before = diagnostics.partition_distribution(salted).select(

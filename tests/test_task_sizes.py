@@ -47,3 +47,10 @@ def test_lines_are_dealt_out_before_their_priorities(spark, sf01, small_shares,
 
 def test_lines_are_dealt_out_before_they_are_salted(spark, sf01, small_shares):
     assert "REPARTITION_BY_NUM" in plan_text(skew.salted_line_sum(spark, sf01))
+
+
+def test_copies_are_numbered_in_small_tasks(spark, sf01, small_shares, scratch):
+    assert largest_task(skew.numbered_set(spark, sf01)) <= 2 * small_shares
+    skew.salted_revenue_job(spark, sf01, output=scratch)
+    inputs = spark.read.parquet(f"{scratch}/histograms").where("histogram = 'input rows per partition'")
+    assert inputs.count() == 6 and inputs.agg(F.sum("row_count")).first()[0] == skew.skewed_set(spark, sf01).count()
