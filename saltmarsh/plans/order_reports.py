@@ -11,28 +11,33 @@ from pyspark.sql import functions as F
 
 from saltmarsh.functions.money import line_revenue
 from saltmarsh.operators import diagnostics, enrich, salting, skew
+from saltmarsh.runtime import scratch_path
+from saltmarsh.sources import sinks
 from saltmarsh.sources.order_book import ORDER_BOOK, load_tables, read_table
 
 LINES_WITH_PRODUCTS_SQL = "SELECT * FROM order_lines JOIN products ON l_partkey = p_partkey"
 
 
-def _bag_digest(df: DataFrame) -> tuple:
-    """Row count and a sum of row hashes: equal for equal bags of rows, whatever their order."""
-    return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
+def _bag_digest(pairs: DataFrame) -> tuple:
+    """Row count and a sum of hashes of ``line, product``: equal for equal bags of pairs, whatever their order."""
+    return tuple(pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("line", "product").cast("decimal(38,0)"))).first())
 
 
 def salted_join_by_part(spark: SparkSession, root: str, threshold: float = 0.01, salts: int = 8) -> DataFrame:
     """Every order line with its product, the lines of hot products spread over ``salts`` tasks.
 
     A product is hot when it holds at least ``threshold`` of all lines. Only hot products' lines
-    are salted and only their product rows repeated. The rows are compared with those of the
-    plain join first, and a difference raises ``RuntimeError``.
+    are salted and only their product rows repeated. The rows are written once and compared with those
+    of the plain join, and a difference raises ``RuntimeError``. The plain join pairs the hashes of the
+    rows, so whole lines move between tasks only once.
     """
     lines, products = read_table(spark, root, ORDER_BOOK.lines), read_table(spark, root, "products")
     hot = diagnostics.hot_keys(lines, "l_partkey", threshold).withColumnRenamed("l_partkey", "key")
     joined = salting.salted_join(lines, products, "l_partkey", "p_partkey", hot, salts)
-    plain = enrich.inner_join(lines, products, "l_partkey", "p_partkey")
-    if _bag_digest(joined) != _bag_digest(plain):
+    joined = sinks.write_and_read(spark, joined, scratch_path(spark, "lines-with-products"))
+    found = joined.select(F.xxhash64(*lines.columns).alias("line"), F.xxhash64(*products.columns).alias("product"))
+    hashed = lines.select("l_partkey", F.xxhash64(*lines.columns).alias("line")), products.select("p_partkey", F.xxhash64(*products.columns).alias("product"))
+    if _bag_digest(found) != _bag_digest(enrich.inner_join(*hashed, "l_partkey", "p_partkey")):
         raise RuntimeError("the salted join and the plain join differ")
     return joined
 

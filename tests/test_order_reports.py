@@ -9,7 +9,7 @@ from saltmarsh.operators import diagnostics, run_log
 from saltmarsh.plans import order_reports as reports
 from saltmarsh.plans import run_history, run_logs
 from saltmarsh.sources.order_book import ORDER_BOOK, read_table
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, plan_text
 
 JOBS = [
     (reports.order_total_check, reports.ORDER_TOTAL_CHECK_SQL),
@@ -68,3 +68,11 @@ def test_cluster_use_of_one_run(spark):
 def test_hot_keys_need_enough_counters(spark):
     with pytest.raises(ValueError):
         diagnostics.hot_keys(spark.range(10), "id", threshold=0.0001)
+
+
+def test_salted_join_moves_whole_lines_once(spark, sf001, monkeypatch):
+    assert "Join" not in plan_text(reports.salted_join_by_part(spark, sf001))
+    join = reports.salting.salted_join
+    monkeypatch.setattr(reports.salting, "salted_join", lambda *a: join(*a).where("l_linenumber > 1"))
+    with pytest.raises(RuntimeError, match="differ"):
+        reports.salted_join_by_part(spark, sf001)
