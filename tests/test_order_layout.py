@@ -24,6 +24,15 @@ def test_a_filter_on_any_column_skips_half_of_the_files(spark, sf01, tmp_path):
                 assert sum(low <= value <= high for low, high in ranges if low is not None) <= 32
 
 
+def test_each_cell_becomes_one_file(spark, tmp_path):
+    rows = spark.range(0, 900, 1, 7).withColumn("cell", (F.col("id") % 3 + F.floor(F.col("id") % 3 / 2)).cast("int"))
+    order_layout._write_cells(rows, 4, str(tmp_path / "out"))
+    stored = spark.read.parquet(str(tmp_path / "out"))
+    assert stored.columns == ["id"]
+    files = stored.groupBy(F.col("_metadata.file_name").substr(6, 5).cast("int").alias("file")).agg(F.collect_set(F.col("id") % 3).alias("kinds"), F.count("id").alias("n"))
+    assert sorted(map(tuple, files.collect())) == [(0, [0], 300), (1, [1], 300), (3, [2], 300)]
+
+
 def test_few_rows_have_a_file_each(spark, sf001, tmp_path):
     root = tmp_path / "small"
     for name in ("purchase_orders", "buyers", "market_nations", "market_regions"):
