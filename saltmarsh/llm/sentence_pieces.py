@@ -12,7 +12,7 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -153,6 +153,16 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFram
     return map_texts(docs.drop("ids") if text != "ids" else docs, make, "ids array<int>", text)
 
 
+def id_lists(ids: pa.Array) -> Iterator[list[int]]:
+    """The ids of each row, an empty list for NULL.
+
+    One row at a time: as Python numbers, the ids of a whole batch would fill the worker. Each row is read
+    as an array, as turning its ids into numbers one by one would take about as long as finding them.
+    """
+    values = (x.values for x in ids)
+    return ([] if x is None else x.to_numpy(zero_copy_only=False).tolist() for x in values)
+
+
 def decode_pieces(rows: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the text that the token ids stand for; NULL ids give an empty text."""
     shipped = rows.sparkSession.sparkContext.broadcast(model)
@@ -161,8 +171,7 @@ def decode_pieces(rows: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
     def run(batches):
         decode = processor(shipped.value).decode
         for batch in batches:
-            # One row at a time: as Python numbers, the ids of a whole batch would fill the worker.
-            texts = [decode(x.as_py() or []) or "" for x in batch.column(ids)]
+            texts = [decode(x) or "" for x in id_lists(batch.column(ids))]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
     return map_arrow(rows, run, T.StructType([*rows.schema, T.StructField("decoded", T.StringType())]))

@@ -1,10 +1,12 @@
 import hashlib
 import random
+import time
 
+import pyarrow as pa
 import sentencepiece
 
 from saltmarsh.llm.queries import piece_report
-from saltmarsh.llm.sentence_pieces import PieceEncoder, decode_pieces, encode_pieces, read_model
+from saltmarsh.llm.sentence_pieces import PieceEncoder, decode_pieces, encode_pieces, id_lists, read_model
 
 # Made-up texts: spaces at the ends and in runs, characters without a piece, names of special pieces.
 TEXTS = [None, "", " ", " a  b\t\n", "▁▁a▁b", "<s> </s> <0x0A>", "naïve ﬁ ① 漢字 🙂\x00", "ab" * 30_000, " " * 5000 + "x", "one text", "one text"]
@@ -46,3 +48,15 @@ def test_empty_table(spark):
     model = read_model()
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert decode_pieces(encode_pieces(docs, model), model).count() == 0
+
+
+def test_ids_are_not_read_one_by_one():
+    rows = [list(range(300_000)), None, []] * 3
+    column = pa.array(rows, pa.list_(pa.int32()))
+
+    def seconds(read):
+        start = time.process_time()
+        assert read() == [r or [] for r in rows]
+        return time.process_time() - start
+
+    assert 3 * seconds(lambda: list(id_lists(column))) < seconds(lambda: [x.as_py() or [] for x in column])
