@@ -14,6 +14,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,12 +70,22 @@ def fit(toxic: np.ndarray, terms: np.ndarray, sizes: np.ndarray, factors: int =
     place, ends = np.cumsum(seen, dtype=np.int32) - 1, np.cumsum(sizes)
     draw = np.random.default_rng(seed)
     weights, v = np.zeros(len(known), np.float32), draw.normal(0, FACTOR_START, (factors, len(known))).astype(np.float32)
+    dealt = np.array_split(draw.permutation(len(toxic)), max(1, len(toxic) // 128)) if len(toxic) else []
+    # Batches are parts of two large blocks, which the system gets back whole. Arrays of their own would leave the
+    # process with gaps. The terms of each batch make way for their places among its different terms.
+    places = np.concatenate([terms[:0], *(terms[ends[i] - sizes[i] : ends[i]] for rows in dealt for i in rows)])
+    del terms
+    different, start, filled = np.empty(len(places), np.int32), 0, 0
     batches, held = [], np.zeros(len(known), np.float32)
-    for rows in np.array_split(draw.permutation(len(toxic)), max(1, len(toxic) // 128)) if len(toxic) else ():
-        own, at = np.unique(np.concatenate([terms[ends[i] - sizes[i] : ends[i]] for i in rows]), return_inverse=True)
-        own = place[own]
+    for rows in dealt:
+        at = places[start : start + sizes[rows].sum()]
+        found, at[:] = np.unique(at, return_inverse=True)
+        own = different[filled : filled + len(found)]
+        own[:] = place[found]
         held[own] += 1
-        batches.append((toxic[rows], own, at.astype(np.int32), sizes[rows]))
+        batches.append((toxic[rows], own, at, sizes[rows]))
+        start, filled = start + len(at), filled + len(own)
+    del seen, place
     bias_total, v_total, totals = 1e-6, 1e-4, np.full_like(weights, 1e-6)
     for _ in range(epochs):
         for i in draw.permutation(len(batches)):
@@ -142,8 +153,12 @@ def learn_toxicity(
     rows = rows.join(F.broadcast(taken), F.col("id") == F.col("taken")).select("label", "terms")
     # The order of the rows decides the batches, so it must not depend on how they were read.
     found = rows.orderBy(F.xxhash64("label", "terms")).toArrow()
-    terms = pa.concat_arrays(found["terms"].chunks) if found.num_rows else pa.array([], pa.list_(pa.int32()))
-    return fit(found["label"].to_numpy(), terms.flatten().to_numpy(), terms.value_lengths().to_numpy())
+    label, sizes = found["label"].to_numpy(), pc.list_value_length(found["terms"]).to_numpy()
+    terms = [np.concatenate([np.empty(0, np.int32), *(c.flatten().to_numpy() for c in found["terms"].chunks)])]
+    # Only one copy of the terms stays, and ``fit`` lets go of it once they are dealt to batches.
+    del found
+    pa.default_memory_pool().release_unused()
+    return fit(label, terms.pop(), sizes)
 
 
 def toxicity_scores(docs: DataFrame, model: FactorizationMachine, text: str = "text", keep_text: bool = False) -> DataFrame:

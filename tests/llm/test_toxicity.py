@@ -1,8 +1,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from saltmarsh.llm import toxicity
 from saltmarsh.llm.common import fold
 from saltmarsh.llm.toxicity import learn_toxicity, toxicity_scores, without_toxic
 
@@ -83,3 +85,14 @@ def test_the_sample_is_bounded(spark):
     assert np.array_equal(once.terms, again.terms) and np.allclose(once.weights, again.weights)
     few = learn_toxicity(spark.createDataFrame(docs, SCHEMA), labels, sample_terms=200)
     assert 0 < len(few.terms) <= 200
+
+
+def test_sample_is_held_once_while_learning(spark, monkeypatch):
+    # Made-up documents of 200 different words each.
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.expr("array_join(transform(sequence(1, 200), n -> concat('word', id * 200 + n)), ' ')").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    before, seen, real = pa.total_allocated_bytes(), [], toxicity.fit
+    monkeypatch.setattr(toxicity, "fit", lambda label, terms, sizes: seen.append((pa.total_allocated_bytes() - before, terms.nbytes)) or real(label, terms, sizes))
+    toxicity.learn_toxicity(docs, labels)
+    ((held, needed),) = seen
+    assert needed > 300 * 200 * 4 and held < needed / 10
