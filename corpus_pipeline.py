@@ -41,8 +41,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Add ``ids``, the token ids, and ``n_tokens``; ``text`` is what the ids decode to."""
     ranks = read_ranks()
-    # Written in between, so that an executor holds the Python workers of one step at a time.
-    coded = decode(saved(encode(docs, ranks), "token-ids"), ranks)
+    # Each written at once, so that an executor holds the Python workers and small batches of one step at a time.
+    coded = saved(decode(saved(encode(docs, ranks), "token-ids"), ranks), "decoded-ids")
     text = F.decode("decoded", "UTF-8").alias("text")
     rest = [c for c in docs.columns if c not in ("text", "ids", "n_tokens", "decoded")]
     return coded.select(*rest, text, "ids", F.size("ids").alias("n_tokens"))
