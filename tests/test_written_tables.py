@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from saltmarsh.plans import daily_sales, order_book, order_tables, run_history
 from saltmarsh.sources.order_book import load_order_book
-from tests.helpers import assert_matches_sql, bag
+from tests.helpers import assert_matches_sql, bag, plan_text
 
 JOBS = [
     (order_tables.clean_order_lines, order_tables.CLEAN_ORDER_LINES_SQL),
@@ -49,6 +49,24 @@ def test_export_is_sorted_and_even(spark, sf001, scratch):
     assert keys == sorted(keys)
 
 
+def test_export_sorts_long_parts_in_stretches_without_a_shuffle(spark, sf001, scratch, monkeypatch):
+    written, write = [], order_tables.sinks.write_parquet
+    monkeypatch.setattr(order_tables.sinks, "write_parquet", lambda df, *a, **k: written.append(df) or write(df, *a, **k))
+    monkeypatch.setattr(order_tables, "STRETCH_ROWS", 200, raising=False)
+    report = order_tables.even_sorted_export(spark, sf001, output=scratch, parts=3).orderBy("part").collect()
+    assert "Exchange" not in plan_text(written[-1])
+    keys = []
+    for r in report:
+        (file,) = glob.glob(f"{scratch}/part={r.part}/*.parquet")
+        rows = spark.read.parquet(file).select(*order_tables.EXPORT_ORDER).collect()
+        assert len(rows) == r.row_count > 400
+        keys += [(a, b is not None, b or 0, c, d) for a, b, c, d in rows]
+    assert keys == sorted(keys)
+    fact, stored = order_book.enrich_lineitems(spark, sf001), spark.read.parquet(scratch).drop("part")
+    assert stored.columns == fact.columns
+    assert fact.exceptAll(stored).count() == stored.exceptAll(fact).count() == 0
+
+
 def _sales(spark, *rows):
     columns = "source_file string, line_no int, order_id long, customer_id long, amount string, country string"
     return spark.createDataFrame([(f, n, order, 1, amount, "US") for f, n, order, amount in rows], columns)
